@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from chargeline.functions.status import connector_status
 from chargeline.functions.timecols import add_micros
-from chargeline.operators.neighbours import DAY_MICROS, with_neighbour
+from chargeline.operators.neighbours import DAY_MICROS
 from chargeline.operators.observations import (
     clean_connector_observations,
     station_observations,
@@ -52,29 +52,36 @@ def _same(a: Column, b: Column) -> Column:
 
 
 def mark_runs(obs: DataFrame, keys: Sequence[str], change: str, bucket_micros: int = DAY_MICROS) -> DataFrame:
-    """Add ``is_run_start`` and ``run_started_at`` to observations joined to the poll timeline.
+    """Mark run starts on observations joined to the poll timeline.
 
     A run starts at an entity's first row, at the first row of a new segment, and
     where ``change`` differs from the entity's previous row (absences do not break
     a run). ``obs`` needs ``keys``, ``observed_at``, ``segment`` and ``change``.
+    Adds ``is_run_start``, ``run_started_at``, ``prev_exists``, ``prev_segment``
+    and ``prev_run_started_at`` (the run of the entity's previous row).
     """
     keys = list(keys)
     o = obs.withColumn("_b", F.floor(F.unix_micros("observed_at") / F.lit(bucket_micros)).cast("long"))
     w = Window.partitionBy(*keys, "_b").orderBy("observed_at")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
     o = o.withColumn("_rn", F.row_number().over(w)).withColumn(
         "_prev", F.lag(F.struct(F.col(change).alias("c"), F.col("segment").alias("s"))).over(w)
     )
     local_start = ~_same(F.col("_prev.c"), F.col(change)) | (F.col("_prev.s") != F.col("segment"))
     o = o.withColumn("_local_start", (F.col("_rn") > 1) & local_start)
-    o = o.withColumn("_inner_start_at", F.max(F.when(F.col("_local_start"), F.col("observed_at"))).over(running))
+    inner_start_at = F.when(F.col("_local_start"), F.col("observed_at"))
+    o = o.withColumn("_inner_upto", F.max(inner_start_at).over(upto)).withColumn(
+        "_inner_before", F.max(inner_start_at).over(before)
+    )
 
-    # One row per (entity, day): its first and last row and latest inner run start.
+    # One row per (entity, day): first and last row, latest inner run start, and
+    # what the previous days leave behind (last row, latest run start).
     row = F.struct(F.col(change).alias("c"), F.col("segment").alias("s"), F.col("observed_at").alias("t"))
     days = o.groupBy(*keys, "_b").agg(
         F.min_by(row, F.col("observed_at")).alias("_first"),
         F.max_by(row, F.col("observed_at")).alias("_last"),
-        F.max(F.when(F.col("_local_start"), F.col("observed_at"))).alias("_inner_max"),
+        F.max(inner_start_at).alias("_inner_max"),
     )
     across = Window.partitionBy(*keys).orderBy("_b")
     days = days.withColumn("_before", F.lag("_last").over(across))
@@ -89,88 +96,130 @@ def mark_runs(obs: DataFrame, keys: Sequence[str], change: str, bucket_micros: i
     )
     days = days.withColumn(
         "_carry_start", F.max("_day_max_start").over(across.rowsBetween(Window.unboundedPreceding, -1))
-    ).select(*keys, "_b", "_edge_start", F.col("_first.t").alias("_first_t"), "_carry_start")
+    ).select(
+        *keys, "_b", "_edge_start", F.col("_first.t").alias("_first_t"), "_carry_start",
+        F.col("_before.s").alias("_before_s"),
+    )
 
     o = o.join(days, [*keys, "_b"], "left")
+    edge = F.col("_rn") == 1
+    edge_start_at = F.when(F.col("_edge_start"), F.col("_first_t"))
     return o.select(
         *obs.columns,
-        F.when(F.col("_rn") == 1, F.col("_edge_start")).otherwise(F.col("_local_start")).alias("is_run_start"),
-        F.coalesce(
-            F.col("_inner_start_at"), F.when(F.col("_edge_start"), F.col("_first_t")), F.col("_carry_start")
-        ).alias("run_started_at"),
+        F.when(edge, F.col("_edge_start")).otherwise(F.col("_local_start")).alias("is_run_start"),
+        F.coalesce(F.col("_inner_upto"), edge_start_at, F.col("_carry_start")).alias("run_started_at"),
+        (~edge | F.col("_before_s").isNotNull()).alias("prev_exists"),
+        F.when(edge, F.col("_before_s")).otherwise(F.col("_prev.s")).alias("prev_segment"),
+        F.when(edge, F.col("_carry_start"))
+        .otherwise(F.coalesce(F.col("_inner_before"), edge_start_at, F.col("_carry_start")))
+        .alias("prev_run_started_at"),
     )
 
 
-def close_runs(runs: DataFrame, keys: Sequence[str], timeline: DataFrame) -> DataFrame:
-    """Add ``last_confirmed_at``, ``ended_at`` and the gap bounds to one row per run.
+def _with_timeline(obs: DataFrame, timeline: DataFrame) -> DataFrame:
+    t = timeline.select("network", "attempt_id", "segment", F.col("prev_poll_at").alias("start_prev_poll_at"))
+    return obs.join(t, ["network", "attempt_id"])
+
+
+def aggregate_runs(marked: DataFrame, keys: Sequence[str], first_cols: Sequence[str], battery: str | None,
+                   timeline: DataFrame) -> DataFrame:
+    """One row per run, closed where the next run of its segment starts or where a gap ends its segment.
 
-    ``runs`` needs ``keys``, ``network``, ``started_at``, ``segment`` and
-    ``start_prev_poll_at`` (the network's previous success before the run's start).
+    Each row of a run starting in the same segment as the entity's previous row
+    also closes the previous run: it is emitted a second time for that run, so
+    opening and closing are resolved in a single aggregate without a lookup of
+    the next run. Adds ``last_confirmed_at``, ``ended_at``, ``closed_by_gap``, the
+    gap bounds and ``prev_confirmed_at`` (the previous interval's confirmation,
+    used by the midpoint history).
     """
     keys = list(keys)
-    nxt = with_neighbour(runs, keys, "started_at", ["started_at", "start_prev_poll_at", "segment"], "next")
-    nxt = nxt.join(segment_gaps(timeline), ["network", "segment"], "left")
-    closed_by_next = F.col("next_exists") & (F.col("next_segment") == F.col("segment"))
-    closed_by_gap = ~closed_by_next & F.col("gap_last_poll_at").isNotNull()
-    return nxt.withColumn("closed_by_gap", closed_by_gap).select(
-        *runs.columns,
-        F.when(closed_by_next, F.col("next_start_prev_poll_at"))
+    closes_previous = F.col("is_run_start") & F.col("prev_exists") & (F.col("prev_segment") == F.col("segment"))
+    roles = F.array(
+        F.struct(F.col("run_started_at").alias("run"), F.lit(True).alias("own")),
+        F.when(closes_previous, F.struct(F.col("prev_run_started_at").alias("run"), F.lit(False).alias("own"))),
+    )
+    exploded = marked.withColumn("_role", F.explode(roles)).filter(F.col("_role").isNotNull())
+    own = F.col("_role.own")
+    own_at = F.when(own, F.col("observed_at"))
+    first = F.struct(
+        *first_cols, "segment", "start_prev_poll_at", "prev_exists", "prev_segment",
+        *([F.col(battery).alias("first_battery")] if battery else []),
+    )
+    aggs = [
+        F.min_by(first, own_at).alias("_first"),
+        F.max(F.when(~own, F.col("observed_at"))).alias("_close_at"),
+        F.max(F.when(~own, F.col("start_prev_poll_at"))).alias("_close_confirmed"),
+    ]
+    if battery:
+        positive_at = F.when(own & (F.col(battery) > 0), F.col("observed_at"))
+        aggs += [F.min_by(F.col(battery), positive_at).alias("_first_positive"),
+                 F.max_by(F.col(battery), positive_at).alias("_last_positive")]
+    runs = exploded.groupBy(*keys, F.col("_role.run").alias("started_at")).agg(*aggs)
+
+    gaps = segment_gaps(timeline)
+    after_prev = gaps.select("network", F.col("segment").alias("_prev_seg"),
+                             F.col("gap_next_poll_at").alias("_prev_gap_next"))
+    runs = (
+        runs.withColumn("segment", F.col("_first.segment"))
+        .withColumn("_prev_seg", F.col("_first.prev_segment"))
+        .join(gaps, ["network", "segment"], "left")
+        .join(after_prev, ["network", "_prev_seg"], "left")
+    )
+    closed_by_gap = F.col("_close_at").isNull() & F.col("gap_last_poll_at").isNotNull()
+    prev_confirmed = (
+        F.when(~F.col("_first.prev_exists"), F.lit(None).cast("timestamp"))
+        .when(F.col("_first.prev_segment") == F.col("segment"), F.col("_first.start_prev_poll_at"))
+        .otherwise(F.col("_prev_gap_next"))
+    )
+    cols = [
+        *keys,
+        "started_at",
+        *[F.col("_first")[c].alias(c) for c in first_cols],
+    ]
+    if battery:
+        fb = F.col("_first.first_battery")
+        cols += [
+            F.when(fb.isNull() | (fb == 0), F.coalesce(F.col("_first_positive"), fb)).otherwise(fb).alias(
+                "battery_at_start"
+            ),
+            F.coalesce(F.col("_last_positive"), fb).alias("battery_at_end"),
+        ]
+    cols += [
+        F.when(F.col("_close_at").isNotNull(), F.col("_close_confirmed"))
         .when(closed_by_gap, F.col("gap_last_poll_at"))
         .otherwise(F.col("started_at"))
         .alias("last_confirmed_at"),
-        F.when(closed_by_next, F.col("next_started_at"))
+        F.when(F.col("_close_at").isNotNull(), F.col("_close_at"))
         .when(closed_by_gap, add_micros(F.col("gap_last_poll_at"), 1))
         .alias("ended_at"),
-        "closed_by_gap",
+        closed_by_gap.alias("closed_by_gap"),
         "gap_last_poll_at",
         "gap_next_poll_at",
-    )
-
-
-def _with_timeline(obs: DataFrame, timeline: DataFrame) -> DataFrame:
-    t = timeline.select(
-        "network", "attempt_id", "segment", F.col("prev_poll_at").alias("start_prev_poll_at")
-    )
-    return obs.join(t, ["network", "attempt_id"])
+        prev_confirmed.alias("prev_confirmed_at"),
+    ]
+    return runs.select(*cols)
 
 
 def connector_runs(connector_obs: DataFrame, timeline: DataFrame) -> DataFrame:
     """Closed or open runs of each connector's raw status code (gap rows not included)."""
     keys = ["network", "connector_id"]
     marked = mark_runs(_with_timeline(connector_obs, timeline), keys, "status_code")
-    battery = F.col("state_of_battery")
-    positive_at = F.when(battery > 0, F.col("observed_at"))
-    first = F.struct(
-        "station_id", "status_code", "status_description", "power_kw", "price",
-        F.col("state_of_battery").alias("first_battery"), "segment", "start_prev_poll_at",
-    )
-    runs = marked.groupBy(*keys, F.col("run_started_at").alias("started_at")).agg(
-        F.min_by(first, F.col("observed_at")).alias("_first"),
-        F.min_by(battery, positive_at).alias("_first_positive"),
-        F.max_by(battery, positive_at).alias("_last_positive"),
-    )
-    fb = F.col("_first.first_battery")
-    runs = runs.select(
-        *keys,
-        "started_at",
-        *[F.col("_first")[c].alias(c) for c in ("station_id", "status_code", "status_description", "power_kw", "price")],
-        F.when(fb.isNull() | (fb == 0), F.coalesce(F.col("_first_positive"), fb)).otherwise(fb).alias(
-            "battery_at_start"
-        ),
-        F.coalesce(F.col("_last_positive"), fb).alias("battery_at_end"),
-        F.col("_first.segment").alias("segment"),
-        F.col("_first.start_prev_poll_at").alias("start_prev_poll_at"),
-    )
-    return close_runs(runs, keys, timeline)
+    first_cols = ["station_id", "status_code", "status_description", "power_kw", "price"]
+    return aggregate_runs(marked, keys, first_cols, "state_of_battery", timeline)
+
 
+def connector_intervals_from_runs(closed: DataFrame, with_previous: bool = False) -> DataFrame:
+    """Observed intervals plus one unknown interval for every run closed by a gap.
 
-def connector_intervals_from_runs(closed: DataFrame) -> DataFrame:
-    """Observed intervals plus one unknown interval for every run closed by a gap."""
+    With ``with_previous`` the rows keep ``prev_confirmed_at``, the confirmation
+    time of the entity's previous interval.
+    """
+    extra = ["prev_confirmed_at"] if with_previous else []
     observed = closed.select(
         "network", "connector_id", "started_at", "station_id", "status_code",
         connector_status(F.col("status_code")).alias("status"), "status_description", "power_kw", "price",
         "battery_at_start", "battery_at_end", F.lit(BASIS_OBSERVED).alias("metadata_basis"),
-        "last_confirmed_at", "ended_at",
+        "last_confirmed_at", "ended_at", *extra,
     )
     gaps = closed.filter("closed_by_gap").select(
         "network",
@@ -187,29 +236,21 @@ def connector_intervals_from_runs(closed: DataFrame) -> DataFrame:
         F.lit(BASIS_AUTOMATIC_GAP).alias("metadata_basis"),
         F.col("gap_next_poll_at").alias("last_confirmed_at"),
         F.col("gap_next_poll_at").alias("ended_at"),
+        *([F.col("last_confirmed_at").alias("prev_confirmed_at")] if with_previous else []),
     )
     return observed.unionByName(gaps)
 
 
 def station_runs(station_obs: DataFrame, timeline: DataFrame) -> DataFrame:
     keys = ["network", "station_id"]
-    marked = mark_runs(_with_timeline(station_obs, timeline), keys, "derived_status")
-    first = F.struct(F.col("derived_status").alias("status"), "segment", "start_prev_poll_at")
-    runs = marked.groupBy(*keys, F.col("run_started_at").alias("started_at")).agg(
-        F.min_by(first, F.col("observed_at")).alias("_first")
-    )
-    runs = runs.select(
-        *keys,
-        "started_at",
-        F.col("_first.status").alias("status"),
-        F.col("_first.segment").alias("segment"),
-        F.col("_first.start_prev_poll_at").alias("start_prev_poll_at"),
-    )
-    return close_runs(runs, keys, timeline)
+    obs = station_obs.withColumnRenamed("derived_status", "status")
+    marked = mark_runs(_with_timeline(obs, timeline), keys, "status")
+    return aggregate_runs(marked, keys, ["status"], None, timeline)
 
 
-def station_intervals_from_runs(closed: DataFrame) -> DataFrame:
-    observed = closed.select(*STATION_INTERVAL_COLUMNS)
+def station_intervals_from_runs(closed: DataFrame, with_previous: bool = False) -> DataFrame:
+    extra = ["prev_confirmed_at"] if with_previous else []
+    observed = closed.select(*STATION_INTERVAL_COLUMNS, *extra)
     gaps = closed.filter("closed_by_gap").select(
         "network",
         "station_id",
@@ -217,6 +258,7 @@ def station_intervals_from_runs(closed: DataFrame) -> DataFrame:
         F.lit("unknown").alias("status"),
         F.col("gap_next_poll_at").alias("last_confirmed_at"),
         F.col("gap_next_poll_at").alias("ended_at"),
+        *([F.col("last_confirmed_at").alias("prev_confirmed_at")] if with_previous else []),
     )
     return observed.unionByName(gaps)
 

@@ -31,11 +31,19 @@ def midpoint_history(
 ) -> DataFrame:
     """Estimated bounds and duration measures for every interval of one history.
 
+    The previous interval's confirmation comes from ``prev_confirmed_at`` when the
+    history carries it (as built here), else from a lookup per entity.
+
     ``state`` is the collector state (one row per network), joined by broadcast:
     its size is bounded by the number of networks.
     """
     keys = list(keys)
-    prev = with_neighbour(intervals, keys, "started_at", ["last_confirmed_at"], "previous", "_prev_")
+    if "prev_confirmed_at" in intervals.columns:
+        prev = intervals.withColumn("_prev_exists", F.col("prev_confirmed_at").isNotNull()).withColumn(
+            "_prev_last_confirmed_at", F.col("prev_confirmed_at")
+        )
+    else:
+        prev = with_neighbour(intervals, keys, "started_at", ["last_confirmed_at"], "previous", "_prev_")
     last_success = F.broadcast(state.select("network", F.col("last_success_at").alias("_L")))
     h = prev.join(last_success, "network", "left")
     S, C, E = F.col("started_at"), F.col("last_confirmed_at"), F.col("ended_at")

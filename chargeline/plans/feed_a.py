@@ -84,11 +84,13 @@ class FeedA:
 
     @cached_property
     def connector_midpoints(self) -> DataFrame:
-        return midpoint.connector_midpoint_history(self.connector_intervals, self.state)
+        intervals = history.connector_intervals_from_runs(self.connector_runs, with_previous=True)
+        return midpoint.connector_midpoint_history(intervals, self.state)
 
     @cached_property
     def station_midpoints(self) -> DataFrame:
-        return midpoint.station_midpoint_history(self.station_intervals, self.state)
+        intervals = history.station_intervals_from_runs(self.station_runs, with_previous=True)
+        return midpoint.station_midpoint_history(intervals, self.state)
 
     @cached_property
     def station_analytics(self) -> DataFrame:
@@ -99,3 +101,17 @@ class FeedA:
         return utilization.connector_analytics(
             self.current_connectors, self.current_stations, self.connector_midpoints
         )
+
+    def window(self, hours=24) -> DataFrame:
+        from chargeline.operators.map_view import observation_window
+
+        return observation_window(self.state, self.station_midpoints, self.polls, hours)
+
+    def windowed_metrics(self, hours=24) -> DataFrame:
+        """Unrounded per-station metrics over the network's observation window."""
+        from chargeline.operators.map_view import windowed_station_metrics_unrounded
+
+        return windowed_station_metrics_unrounded(
+            self.current_stations, self.current_connectors, self.station_midpoints, self.connector_midpoints,
+            self.window(hours),
+        )

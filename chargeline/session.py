@@ -19,15 +19,20 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(app: str = "chargeline", cores: int = 4, shuffle_partitions: int = 8) -> SparkSession:
+def local_session(
+    app: str = "chargeline", cores: int = 4, shuffle_partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
     """A local session for running jobs on one machine, with the web UI off."""
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.files.openCostInBytes", str(256 * 1024))
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
