@@ -24,8 +24,12 @@ CONNECTOR_ATTRIBUTE_COLUMNS = [
 ]
 
 
-def latest_with_last_change(obs: DataFrame, keys: Sequence[str], attrs: Sequence[str]) -> DataFrame:
-    """One row per key: the attributes of its latest observation and ``updated_at``."""
+def latest_with_last_change(obs: DataFrame, keys: Sequence[str], attrs: Sequence[str],
+                            with_last_seen: bool = False) -> DataFrame:
+    """One row per key: the attributes of its latest observation and ``updated_at``.
+
+    With ``with_last_seen`` the row also carries ``last_observed_at``.
+    """
     keys, attrs = list(keys), list(attrs)
     o = with_neighbour(obs.select(*keys, "observed_at", *attrs), keys, "observed_at", attrs, "previous", "_p_")
     unchanged = F.col("_p_exists")
@@ -34,8 +38,10 @@ def latest_with_last_change(obs: DataFrame, keys: Sequence[str], attrs: Sequence
     latest = o.groupBy(*keys).agg(
         F.max_by(F.struct(*attrs), F.col("observed_at")).alias("_latest"),
         F.max(F.when(~unchanged, F.col("observed_at"))).alias("updated_at"),
+        F.max("observed_at").alias("last_observed_at"),
     )
-    return latest.select(*keys, *[F.col("_latest")[c].alias(c) for c in attrs], "updated_at")
+    extra = ["last_observed_at"] if with_last_seen else []
+    return latest.select(*keys, *[F.col("_latest")[c].alias(c) for c in attrs], "updated_at", *extra)
 
 
 def current_connectors(connector_obs: DataFrame) -> DataFrame:

@@ -200,11 +200,15 @@ def aggregate_runs(marked: DataFrame, keys: Sequence[str], first_cols: Sequence[
     return runs.select(*cols)
 
 
-def connector_runs(connector_obs: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Closed or open runs of each connector's raw status code (gap rows not included)."""
+def connector_runs(connector_obs: DataFrame, timeline: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Closed or open runs of each connector's raw status code (gap rows not included).
+
+    ``carried`` names extra observation columns whose value on a run's first row
+    is kept on the run.
+    """
     keys = ["network", "connector_id"]
     marked = mark_runs(_with_timeline(connector_obs, timeline), keys, "status_code")
-    first_cols = ["station_id", "status_code", "status_description", "power_kw", "price"]
+    first_cols = ["station_id", "status_code", "status_description", "power_kw", "price", *carried]
     return aggregate_runs(marked, keys, first_cols, "state_of_battery", timeline)
 
 
