@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chargeline.operators import repair
 from chargeline.plans.feed_a import FeedA
@@ -31,8 +31,22 @@ def overlapping_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.overlapping_intervals(FeedA(spark, data_dir).connector_intervals)
 
 
+def _existing_audit(spark: SparkSession, audit_path: str | None) -> DataFrame | None:
+    if not audit_path:
+        return None
+    try:
+        return spark.read.parquet(audit_path)
+    except AnalysisException:
+        return None
+
+
 class Repair:
-    """One application of the filed outages to freshly built histories."""
+    """One application of the filed outages to freshly built histories.
+
+    Histories are rebuilt from the snapshots, so every valid outage is applied
+    again on each run and the result is the same; only outages whose gap_id is
+    not yet in the audit get an audit row.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, audit_path: str | None = None):
         self.spark = spark
@@ -41,8 +55,9 @@ class Repair:
         self.outages = _outages(self.a).checkpoint(eager=True)
         rows = repair.history_rows(self.a.station_intervals, self.a.connector_intervals)
         self.violations = repair.validate_outages(rows, self.outages).checkpoint(eager=True)
-        audit = spark.read.parquet(audit_path) if audit_path else None
-        self.valid = repair.valid_outages(self.outages, self.violations, audit).checkpoint(eager=True)
+        self.valid = repair.valid_outages(self.outages, self.violations).checkpoint(eager=True)
+        audit = _existing_audit(spark, audit_path)
+        self.unrecorded = repair.valid_outages(self.outages, self.violations, audit) if audit is not None else self.valid
         self.rows = rows
 
     def connectors(self) -> DataFrame:
@@ -63,7 +78,7 @@ def repair_outages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     write_parquet(r.stations(), join_path(out_dir, "station_intervals"), ["network"])
     write_parquet(repair.verify_repair(r.a.connector_intervals, connectors, r.valid),
                   join_path(out_dir, "verification"))
-    audit = repair.audit_rows(r.rows, r.valid, repaired_at)
+    audit = repair.audit_rows(r.rows, r.unrecorded, repaired_at)
     audit.write.mode("append").parquet(audit_path or join_path(out_dir, "audit"))
     return spark.read.parquet(join_path(out_dir, "connector_intervals")).select(*repair.REPAIRED_COLUMNS)
 
