@@ -18,6 +18,9 @@ from chargeline.sources.tables import Tables
 
 
 class FeedA:
+    # Upstream stages shared by most outputs, in dependency order.
+    SHARED_STAGES = ("timeline", "state", "connector_obs", "station_obs", "connector_runs", "station_runs")
+
     def __init__(self, spark: SparkSession, data_dir: str, gap_seconds: int = polls.GAP_THRESHOLD_SECONDS):
         self.spark = use_utc(spark)
         self.tables = Tables(spark, data_dir)
@@ -25,7 +28,11 @@ class FeedA:
         self._materialized: dict[str, DataFrame] = {}
 
     def materialize(self, *names: str) -> None:
-        """Cut the lineage of the named stages with a reliable checkpoint in the shared folder."""
+        """Cut the lineage of the named stages with a reliable checkpoint in the shared folder.
+
+        Name stages upstream first: a stage built after its inputs were
+        checkpointed reads them instead of recomputing them.
+        """
         from chargeline.session import shared_dir
 
         shared_dir(self.spark)

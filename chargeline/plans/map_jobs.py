@@ -64,7 +64,8 @@ def map_analytics(spark: SparkSession, data_dir: str, hours=24, grid_degrees: fl
     map_view.check_grid_degrees(grid_degrees)
     out_dir = out_dir or new_output_dir(spark, "map_analytics")
     a = FeedA(spark, data_dir)
-    a.materialize("state", "current_stations", "current_connectors", "station_midpoints", "connector_midpoints")
+    a.materialize(*FeedA.SHARED_STAGES, "current_stations", "current_connectors", "station_midpoints",
+                  "connector_midpoints")
     window = a.window(hours).checkpoint(eager=True)
     metrics = map_view.windowed_station_metrics_unrounded(
         a.current_stations, a.current_connectors, a.station_midpoints, a.connector_midpoints, window

@@ -68,7 +68,7 @@ def recent_report(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
     """
     out_dir = out_dir or new_output_dir(spark, "recent_report")
     a = FeedA(spark, data_dir)
-    a.materialize("state")
+    a.materialize("timeline", "state", "connector_obs", "station_obs", "connector_runs")
     rows = _recent(a, as_of, hours).checkpoint(eager=True)
     pieces = recent.split_by_tariff(rows)
     write_parquet(recent.time_of_use_revenue(pieces, a.state, load_factors), join_path(out_dir, "revenue"))

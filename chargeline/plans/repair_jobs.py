@@ -51,7 +51,7 @@ class Repair:
     def __init__(self, spark: SparkSession, data_dir: str, audit_path: str | None = None):
         self.spark = spark
         self.a = FeedA(spark, data_dir)
-        self.a.materialize("station_intervals", "connector_intervals")
+        self.a.materialize(*FeedA.SHARED_STAGES, "station_intervals", "connector_intervals")
         self.outages = _outages(self.a).checkpoint(eager=True)
         rows = repair.history_rows(self.a.station_intervals, self.a.connector_intervals)
         self.violations = repair.validate_outages(rows, self.outages).checkpoint(eager=True)
