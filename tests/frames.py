@@ -15,6 +15,12 @@ def _normal(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _missing(v) -> bool:
+    if v is None or v is pd.NaT or v is pd.NA:
+        return True
+    return isinstance(v, float) and math.isnan(v)
+
+
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, keys, tol: float = 1e-6):
     actual, expected = _normal(actual), _normal(expected[list(actual.columns)])
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
@@ -22,8 +28,8 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, keys, tol: fl
     e = expected.sort_values(list(keys)).reset_index(drop=True)
     for c in a.columns:
         for i, (x, y) in enumerate(zip(a[c].tolist(), e[c].tolist())):
-            if x is None or (isinstance(x, float) and math.isnan(x)) or x is pd.NaT:
-                assert y is None or (isinstance(y, float) and math.isnan(y)) or y is pd.NaT, (c, i, x, y)
+            if _missing(x):
+                assert _missing(y), (c, i, x, y)
             elif isinstance(x, float) or isinstance(y, float):
                 assert y is not None and abs(float(x) - float(y)) <= tol * max(1.0, abs(float(y))), (c, i, x, y)
             else:

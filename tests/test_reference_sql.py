@@ -1,0 +1,29 @@
+"""Queries compared with plain SQL statements of the same rules, run by DuckDB over the same tables."""
+
+from importlib import resources
+
+import pytest
+
+from chargeline.plans import history_jobs
+from conftest import duck
+from frames import assert_same_rows
+
+
+def reference_sql(name: str) -> str:
+    return resources.files("chargeline.sql").joinpath(f"{name}.sql").read_text()
+
+
+CASES = [
+    ("collector_state", history_jobs.collector_state, ["network"]),
+    ("late_polls", history_jobs.late_polls, ["attempt_id"]),
+    ("current_connectors", history_jobs.current_connectors, ["network", "connector_id"]),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("sql_name,job,keys", CASES)
+def test_matches_reference_sql(spark, request, folder, sql_name, job, keys):
+    data_dir = request.getfixturevalue(folder)
+    got = job(spark, data_dir).toPandas()
+    want = duck(data_dir).execute(reference_sql(sql_name)).df()
+    assert_same_rows(got, want, keys)
