@@ -50,7 +50,8 @@ OUTAGE_SCHEMA = pa.schema([("gap_id", pa.string()), ("network", pa.string()), ("
                            ("ended_at", TS), ("reason", pa.string()), ("reported_at", TS)])
 
 
-def write_script(script, failures=(), outages=(), latitude=40.1, station_name="Station One") -> str:
+def write_script(script, failures=(), outages=(), latitude=40.1, station_name="Station One",
+                 power_kw=120.0) -> str:
     """Write the stored tables for one script into a fresh folder and return it."""
     folder = tempfile.mkdtemp(prefix="scenario-", dir=os.environ.get("TMPDIR", "/tmp"))
     polls, stations, connectors = [], [], []
@@ -66,7 +67,7 @@ def write_script(script, failures=(), outages=(), latitude=40.1, station_name="S
         if code is not None:
             connectors.append(dict(attempt_id=i, network=NETWORK, observed_at=t, station_id="S1", item_pos=0,
                                    connector_id="C1", evse_id="E1", connector_number=1, connector_type="CCS2",
-                                   connector_type_group="DC", power_kw=120.0, price=100.0, status_code=code,
+                                   connector_type_group="DC", power_kw=power_kw, price=100.0, status_code=code,
                                    status_description=None, state_of_battery=battery, is_preparing=False))
     for j, seconds in enumerate(failures, start=1000):
         t = at(seconds)
@@ -81,3 +82,18 @@ def write_script(script, failures=(), outages=(), latitude=40.1, station_name="S
     _write(folder, "outage_reports", [dict(gap_id=g, network=NETWORK, started_at=at(a), ended_at=at(b),
                                            reason=r, reported_at=at(b)) for g, a, b, r in outages], OUTAGE_SCHEMA)
     return folder
+
+
+LOG_SCHEMA = pa.schema([("line_id", pa.int64()), ("network", pa.string()), ("line", pa.string())])
+
+
+def write_poll_log(lines: list[tuple[str, str]]) -> str:
+    """Write a poll-log table of ``(network, line)`` pairs plus the network list into a fresh folder."""
+    folder = tempfile.mkdtemp(prefix="logs-", dir=os.environ.get("TMPDIR", "/tmp"))
+    _write(folder, "poll_logs", [dict(line_id=i, network=n, line=t) for i, (n, t) in enumerate(lines, start=1)],
+           LOG_SCHEMA)
+    nets = [("alpha", "A"), ("dolen", "B"), ("estra", "C")]
+    _write(folder, "networks", [dict(network=n, display_name=n, payload_shape=s, time_zone="Asia/Yerevan",
+                                     poll_interval_seconds=30, currency="AMD", onboarded_at=T0) for n, s in nets],
+           NETWORK_SCHEMA)
+    return folder
