@@ -117,6 +117,8 @@ def mark_runs(obs: DataFrame, keys: Sequence[str], change: str, bucket_micros: i
 
 
 def _with_timeline(obs: DataFrame, timeline: DataFrame) -> DataFrame:
+    if "segment" in obs.columns and "start_prev_poll_at" in obs.columns:
+        return obs
     t = timeline.select("network", "attempt_id", "segment", F.col("prev_poll_at").alias("start_prev_poll_at"))
     return obs.join(t, ["network", "attempt_id"])
 

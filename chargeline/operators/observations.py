@@ -56,6 +56,31 @@ def clean_connector_observations(snapshots: DataFrame, polls: DataFrame) -> Data
     )
 
 
+def timeline_connector_observations(snapshots: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Clean connector observations joined to their poll on the timeline in one pass.
+
+    The timeline holds only successful polls, so the join both validates and
+    attaches ``segment`` and ``start_prev_poll_at``. The join leaves rows
+    partitioned by attempt, which already satisfies the per-(attempt,
+    connector) de-duplication window, so it adds no shuffle of its own.
+    """
+    t = timeline.select(
+        "network", "attempt_id", F.col("observed_at").alias("_poll_observed_at"), "segment",
+        F.col("prev_poll_at").alias("start_prev_poll_at"),
+    )
+    joined = snapshots.drop("observed_at").join(t, ["network", "attempt_id"])
+    w = Window.partitionBy("attempt_id", "connector_id").orderBy(F.col("item_pos").desc())
+    first = joined.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
+    return first.select(
+        *[
+            F.col("_poll_observed_at").alias("observed_at") if c == "observed_at" else F.col(c)
+            for c in CONNECTOR_OBSERVATION_COLUMNS
+        ],
+        "segment",
+        "start_prev_poll_at",
+    )
+
+
 def quarantined_connector_snapshots(snapshots: DataFrame, polls: DataFrame) -> DataFrame:
     """Rejected snapshot rows with their reason; silent exact repeats are not listed."""
     tagged = _tag_connector_snapshots(snapshots, polls)
@@ -75,15 +100,22 @@ def station_connector_flags(connector_obs: DataFrame) -> DataFrame:
     )
 
 
-def station_observations(station_snapshots: DataFrame, connector_obs: DataFrame, polls: DataFrame) -> DataFrame:
+def station_observations(station_snapshots: DataFrame, connector_obs: DataFrame, polls: DataFrame,
+                         timeline: DataFrame | None = None) -> DataFrame:
     """One row per station seen at a successful poll, with the status derived from its connectors.
 
     Columns: network, attempt_id, observed_at, station_id, the station attributes,
-    derived_status and connector_count.
+    derived_status and connector_count; with a ``timeline`` also ``segment`` and
+    ``start_prev_poll_at`` of the poll.
     """
-    ok = distinct_attempts(polls).filter(F.col("ok") & F.col("observed_at").isNotNull()).select(
-        "attempt_id", F.col("observed_at").alias("_poll_observed_at")
-    )
+    if timeline is not None:
+        ok = timeline.select("attempt_id", F.col("observed_at").alias("_poll_observed_at"), "segment",
+                             F.col("prev_poll_at").alias("start_prev_poll_at"))
+    else:
+        ok = distinct_attempts(polls).filter(F.col("ok") & F.col("observed_at").isNotNull()).select(
+            "attempt_id", F.col("observed_at").alias("_poll_observed_at")
+        )
+    carried = ["segment", "start_prev_poll_at"] if timeline is not None else []
     # Repeats of a station within one poll count once; keep a deterministic representative.
     stations = (
         station_snapshots.join(ok, "attempt_id")
@@ -91,6 +123,7 @@ def station_observations(station_snapshots: DataFrame, connector_obs: DataFrame,
         .agg(
             F.first("_poll_observed_at").alias("observed_at"),
             F.max(F.struct(*STATION_ATTRIBUTE_COLUMNS)).alias("_attrs"),
+            *[F.first(c).alias(c) for c in carried],
         )
     )
     flags = station_connector_flags(connector_obs)
@@ -105,4 +138,5 @@ def station_observations(station_snapshots: DataFrame, connector_obs: DataFrame,
             F.col("any_available"), F.col("any_busy"), F.col("connector_count"), F.col("all_maintenance")
         ).alias("derived_status"),
         F.coalesce(F.col("connector_count"), F.lit(0)).alias("connector_count"),
+        *carried,
     )

@@ -39,7 +39,11 @@ def poll_timeline(polls: DataFrame, gap_seconds: int = GAP_THRESHOLD_SECONDS) ->
     """
     threshold = gap_seconds * MICROS_PER_SECOND
     w = Window.partitionBy("network").orderBy("observed_at", "attempt_id")
-    t = successful_polls(polls).select("network", "attempt_id", "observed_at")
+    # Copies of an attempt are identical rows and sort next to each other, so they
+    # are dropped inside the same window instead of by a separate shuffle.
+    t = polls.filter(F.col("ok") & F.col("observed_at").isNotNull()).select("network", "attempt_id", "observed_at")
+    t = t.withColumn("_copy", F.coalesce(F.lag("attempt_id").over(w) == F.col("attempt_id"), F.lit(False)))
+    t = t.filter(~F.col("_copy")).drop("_copy")
     t = t.withColumn("prev_poll_at", F.lag("observed_at").over(w)).withColumn(
         "next_poll_at", F.lead("observed_at").over(w)
     )

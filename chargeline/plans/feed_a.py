@@ -55,11 +55,14 @@ class FeedA:
 
     @cached_property
     def connector_obs(self) -> DataFrame:
-        return observations.clean_connector_observations(self.tables.connector_snapshots, self.polls)
+        """Clean connector observations carrying their poll's segment and previous poll."""
+        return observations.timeline_connector_observations(self.tables.connector_snapshots, self.timeline)
 
     @cached_property
     def station_obs(self) -> DataFrame:
-        return observations.station_observations(self.tables.station_snapshots, self.connector_obs, self.polls)
+        return observations.station_observations(
+            self.tables.station_snapshots, self.connector_obs, self.polls, self.timeline
+        )
 
     @cached_property
     def connector_runs(self) -> DataFrame:

@@ -25,9 +25,10 @@ def clean_connector_observations(spark: SparkSession, data_dir: str, out_dir: st
     out_dir = out_dir or new_output_dir(spark, "connector_observations")
     quarantine = observations.quarantined_connector_snapshots(a.tables.connector_snapshots, a.polls)
     write_parquet(quarantine, join_path(out_dir, "quarantine"))
-    clean = a.connector_obs.withColumn("poll_date", F.to_date("observed_at"))
+    columns = observations.CONNECTOR_OBSERVATION_COLUMNS
+    clean = a.connector_obs.select(*columns).withColumn("poll_date", F.to_date("observed_at"))
     write_parquet(clean, join_path(out_dir, "clean"), ["network", "poll_date"])
-    return spark.read.parquet(join_path(out_dir, "clean")).select(*a.connector_obs.columns)
+    return spark.read.parquet(join_path(out_dir, "clean")).select(*columns)
 
 
 def build_connector_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
