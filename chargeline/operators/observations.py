@@ -65,10 +65,12 @@ def timeline_connector_observations(snapshots: DataFrame, timeline: DataFrame) -
     connector) de-duplication window, so it adds no shuffle of its own.
     """
     t = timeline.select(
-        "network", "attempt_id", F.col("observed_at").alias("_poll_observed_at"), "segment",
+        "attempt_id", F.col("observed_at").alias("_poll_observed_at"), "segment",
         F.col("prev_poll_at").alias("start_prev_poll_at"),
     )
-    joined = snapshots.drop("observed_at").join(t, ["network", "attempt_id"])
+    # Attempt ids are unique across networks, so joining on the id alone leaves the
+    # rows hash-partitioned by attempt_id, as the window below requires.
+    joined = snapshots.drop("observed_at").join(t, "attempt_id")
     w = Window.partitionBy("attempt_id", "connector_id").orderBy(F.col("item_pos").desc())
     first = joined.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
     return first.select(
