@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chargeline.operators import current, gaps, history, midpoint, observations, polls, utilization
 from chargeline.session import use_utc
@@ -21,10 +22,19 @@ class FeedA:
     # Upstream stages shared by most outputs, in dependency order.
     SHARED_STAGES = ("timeline", "state", "connector_obs", "station_obs", "connector_runs", "station_runs")
 
-    def __init__(self, spark: SparkSession, data_dir: str, gap_seconds: int = polls.GAP_THRESHOLD_SECONDS):
+    def __init__(self, spark: SparkSession, data_dir: str, gap_seconds: int = polls.GAP_THRESHOLD_SECONDS,
+                 station_ids=None, connector_ids=None):
+        """``station_ids`` / ``connector_ids`` restrict the snapshots to those entities.
+
+        The poll timeline always covers every poll, so the histories of the chosen
+        entities are exactly their rows of the full history, while the snapshot
+        scans read only their rows (the id filter reaches the Parquet reader).
+        """
         self.spark = use_utc(spark)
         self.tables = Tables(spark, data_dir)
         self.gap_seconds = gap_seconds
+        self.station_ids = list(station_ids) if station_ids is not None else None
+        self.connector_ids = list(connector_ids) if connector_ids is not None else None
         self._materialized: dict[str, DataFrame] = {}
 
     def materialize(self, *names: str) -> None:
@@ -45,6 +55,20 @@ class FeedA:
     def polls(self) -> DataFrame:
         return self.tables.collector_polls
 
+    @cached_property
+    def station_snapshots(self) -> DataFrame:
+        rows = self.tables.station_snapshots
+        return rows if self.station_ids is None else rows.filter(F.col("station_id").isin(self.station_ids))
+
+    @cached_property
+    def connector_snapshots(self) -> DataFrame:
+        rows = self.tables.connector_snapshots
+        if self.station_ids is not None:
+            rows = rows.filter(F.col("station_id").isin(self.station_ids))
+        if self.connector_ids is not None:
+            rows = rows.filter(F.col("connector_id").isin(self.connector_ids))
+        return rows
+
     @cached_property
     def timeline(self) -> DataFrame:
         return polls.poll_timeline(self.polls, self.gap_seconds)
@@ -56,12 +80,12 @@ class FeedA:
     @cached_property
     def connector_obs(self) -> DataFrame:
         """Clean connector observations carrying their poll's segment and previous poll."""
-        return observations.timeline_connector_observations(self.tables.connector_snapshots, self.timeline)
+        return observations.timeline_connector_observations(self.connector_snapshots, self.timeline)
 
     @cached_property
     def station_obs(self) -> DataFrame:
         return observations.station_observations(
-            self.tables.station_snapshots, self.connector_obs, self.polls, self.timeline
+            self.station_snapshots, self.connector_obs, self.polls, self.timeline
         )
 
     @cached_property

@@ -60,13 +60,13 @@ def station_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_history(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, hours: float = 24,
                     ids: Sequence[str] | None = None) -> DataFrame:
-    a = FeedA(spark, data_dir)
+    a = FeedA(spark, data_dir, station_ids=ids)
     return lookups.station_history(a.station_intervals, a.state, as_of, hours, ids)
 
 
 def connector_history(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, hours: float = 24,
                       ids: Sequence[str] | None = None) -> DataFrame:
-    a = FeedA(spark, data_dir)
+    a = FeedA(spark, data_dir, connector_ids=ids)
     return lookups.connector_history(a.connector_intervals, a.state, as_of, hours, ids)
 
 
