@@ -151,3 +151,24 @@ def test_outage_repair_splits_and_refuses_a_second_application(spark, tmp_path):
     again = rows(repair_jobs.repair_outages(spark, d, out_dir=str(tmp_path / "r2"), audit_path=audit), "started_at")
     assert again == repaired
     assert spark.read.parquet(audit).count() == 1
+
+
+def test_two_outages_in_one_interval_and_overlap_rejection(spark, tmp_path):
+    # Made-up operator outages: two separate ones inside one interval, and two that overlap.
+    script = [(s, "1") for s in range(0, 1801, 30)] + [(1830, "6")]
+    outages = [("a", 100, 200, "first"), ("b", 400, 500, "second")]
+    d = write_script(script, outages=outages)
+    repaired = rows(repair_jobs.repair_outages(spark, d, out_dir=str(tmp_path / "r")), "started_at")
+    spans = [(r["started_at"], r["last_confirmed_at"], r["ended_at"], r["status"]) for r in repaired][:5]
+    assert spans == [
+        (naive(0), naive(100), naive(100), "available"),
+        (naive(100), naive(200), naive(200), "unknown"),
+        (naive(200), naive(400), naive(400), "available"),
+        (naive(400), naive(500), naive(500), "unknown"),
+        (naive(500), naive(1800), naive(1830), "available"),
+    ]
+    (check,) = rows(repair_jobs.verify_repair(spark, d).filter("gap_id = 'a'"))
+    assert check["passed"] and check["expected_unknown"] == 1
+    overlapping = write_script(script, outages=[("a", 100, 300, "x"), ("b", 200, 500, "y"), ("c", 900, 900, "z")])
+    rules = {(r["gap_id"], r["rule"]) for r in repair_jobs.validate_outages(spark, overlapping).collect()}
+    assert rules == {("a", "overlaps_other_outage"), ("b", "overlaps_other_outage"), ("c", "empty_or_reversed")}
