@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chargeline.functions.status import CONNECTOR_STATUSES, STATION_STATUSES
 from chargeline.functions.timecols import MICROS_PER_HOUR, MICROS_PER_SECOND, micros, seconds_between
+from chargeline.operators.history import BASIS_BACKFILLED
 
 STALE_AFTER_SECONDS = 120
 MAX_PAGE_SIZE = 1_000
@@ -277,7 +278,7 @@ def backfill_interval_metadata(connector_intervals: DataFrame, current_connector
             cols.append(F.coalesce(F.col("price"), F.col("_cur_price")).alias("price"))
         elif c == "metadata_basis":
             cols.append(
-                F.when(F.col("metadata_basis").isNull() & filled, F.lit("backfilled_from_current_connector"))
+                F.when(F.col("metadata_basis").isNull() & filled, F.lit(BASIS_BACKFILLED))
                 .otherwise(F.col("metadata_basis"))
                 .alias("metadata_basis")
             )

@@ -18,13 +18,6 @@ from chargeline.functions.mathcols import round_to
 from chargeline.functions.timecols import hours_between, micros, midpoint
 from chargeline.operators.neighbours import with_neighbour
 
-MIDPOINT_COLUMNS = [
-    "network", "first_observed_at", "status", "last_confirmed_at", "next_status_observed_at",
-    "estimated_started_at", "estimated_ended_at", "midpoint_estimated_hours",
-    "confirmed_hours_after_first_seen", "possible_hours_until_next_observation",
-    "transition_uncertainty_minutes", "is_ongoing",
-]
-
 
 def midpoint_history(
     intervals: DataFrame, keys: Sequence[str], state: DataFrame, carried: Sequence[str] = ()

@@ -61,22 +61,3 @@ def with_neighbour(
     )
     return out
 
-
-def with_running_max(
-    df: DataFrame,
-    keys: Sequence[str],
-    ts: str,
-    value: str,
-    out_col: str,
-    bucket_micros: int = DAY_MICROS,
-) -> DataFrame:
-    """Add ``out_col`` = max of ``value`` over all rows of the key at or before this row by ``ts``."""
-    keys = list(keys)
-    b = "_rm_bucket"
-    in_bucket = Window.partitionBy(*keys, b).orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = df.withColumn(b, _bucket(ts, bucket_micros)).withColumn("_rm_local", F.max(value).over(in_bucket))
-    per_bucket = out.groupBy(*keys, b).agg(F.max(value).alias("_rm_bucket_max"))
-    before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(*keys, b, F.max("_rm_bucket_max").over(before).alias("_rm_carry"))
-    out = out.join(per_bucket, [*keys, b], "left")
-    return out.select(*df.columns, F.greatest(F.col("_rm_local"), F.col("_rm_carry")).alias(out_col))

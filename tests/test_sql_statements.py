@@ -9,7 +9,7 @@ from conftest import duck
 from frames import assert_same_rows
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     return resources.files("chargeline.sql").joinpath(f"{name}.sql").read_text()
 
 
@@ -22,8 +22,8 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("sql_name,job,keys", CASES)
-def test_matches_reference_sql(spark, request, folder, sql_name, job, keys):
+def test_matches_sql_statement(spark, request, folder, sql_name, job, keys):
     data_dir = request.getfixturevalue(folder)
     got = job(spark, data_dir).toPandas()
-    want = duck(data_dir).execute(reference_sql(sql_name)).df()
+    want = duck(data_dir).execute(sql_statement(sql_name)).df()
     assert_same_rows(got, want, keys)
