@@ -17,6 +17,8 @@ CASES = [
     ("collector_state", history_jobs.collector_state, ["network"]),
     ("late_polls", history_jobs.late_polls, ["attempt_id"]),
     ("current_connectors", history_jobs.current_connectors, ["network", "connector_id"]),
+    ("collector_gaps", history_jobs.detect_collector_gaps, ["network", "started_at"]),
+    ("station_history", history_jobs.build_station_history, ["network", "station_id", "started_at"]),
 ]
 
 
