@@ -29,3 +29,12 @@ def test_matches_sql_statement(spark, request, folder, sql_name, job, keys):
     got = job(spark, data_dir).toPandas()
     want = duck(data_dir).execute(sql_statement(sql_name)).df()
     assert_same_rows(got, want, keys)
+
+
+def test_station_analytics_matches_sql_over_histories(spark, sf001):
+    con = duck(sf001)
+    con.execute(f"CREATE VIEW station_intervals AS {sql_statement('station_history')}")
+    con.execute(f"CREATE VIEW connector_intervals AS {sql_statement('connector_history')}")
+    want = con.execute(sql_statement("station_analytics_from_histories")).df()
+    got = history_jobs.station_analytics(spark, sf001).select(*want.columns).toPandas()
+    assert_same_rows(got, want, ["network", "station_id"], tol=1e-5)
