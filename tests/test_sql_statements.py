@@ -38,3 +38,11 @@ def test_station_analytics_matches_sql_over_histories(spark, sf001):
     want = con.execute(sql_statement("station_analytics_from_histories")).df()
     got = history_jobs.station_analytics(spark, sf001).select(*want.columns).toPandas()
     assert_same_rows(got, want, ["network", "station_id"], tol=1e-5)
+
+
+def test_connector_analytics_matches_sql_over_history(spark, sf001):
+    con = duck(sf001)
+    con.execute(f"CREATE VIEW connector_intervals AS {sql_statement('connector_history')}")
+    want = con.execute(sql_statement("connector_analytics_from_histories")).df()
+    got = history_jobs.connector_analytics(spark, sf001).select(*want.columns).toPandas()
+    assert_same_rows(got, want, ["network", "connector_id"], tol=1e-5)
