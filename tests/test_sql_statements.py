@@ -4,7 +4,7 @@ from importlib import resources
 
 import pytest
 
-from chargeline.plans import history_jobs
+from chargeline.plans import history_jobs, recent_jobs
 from conftest import duck
 from frames import assert_same_rows
 
@@ -46,3 +46,12 @@ def test_connector_analytics_matches_sql_over_history(spark, sf001):
     want = con.execute(sql_statement("connector_analytics_from_histories")).df()
     got = history_jobs.connector_analytics(spark, sf001).select(*want.columns).toPandas()
     assert_same_rows(got, want, ["network", "connector_id"], tol=1e-5)
+
+
+def test_recent_summary_matches_sql_over_history(spark, sf001):
+    con = duck(sf001)
+    con.execute(f"CREATE VIEW connector_intervals AS {sql_statement('connector_history')}")
+    con.execute(f"CREATE VIEW current_connectors AS {sql_statement('current_connectors')}")
+    want = con.execute(sql_statement("recent_summary_from_history")).df()
+    got = recent_jobs.recent_summary(spark, sf001).toPandas()
+    assert_same_rows(got, want, ["network"], tol=1e-6)
