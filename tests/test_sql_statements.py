@@ -4,7 +4,7 @@ from importlib import resources
 
 import pytest
 
-from chargeline.plans import history_jobs, recent_jobs
+from chargeline.plans import history_jobs, log_jobs, recent_jobs
 from conftest import duck
 from frames import assert_same_rows
 
@@ -55,3 +55,9 @@ def test_recent_summary_matches_sql_over_history(spark, sf001):
     want = con.execute(sql_statement("recent_summary_from_history")).df()
     got = recent_jobs.recent_summary(spark, sf001).toPandas()
     assert_same_rows(got, want, ["network"], tol=1e-6)
+
+
+def test_charging_sessions_match_sql_over_logs(spark, sf001):
+    want = duck(sf001).execute(sql_statement("charging_sessions_from_logs")).df()
+    got = log_jobs.charging_sessions(spark, sf001).toPandas()
+    assert_same_rows(got, want, ["network", "connector_id", "session_start"], tol=1e-9)
