@@ -4,7 +4,7 @@ from importlib import resources
 
 import pytest
 
-from chargeline.plans import history_jobs, log_jobs, recent_jobs
+from chargeline.plans import history_jobs, log_jobs, map_jobs, recent_jobs
 from conftest import duck
 from frames import assert_same_rows
 
@@ -61,3 +61,12 @@ def test_charging_sessions_match_sql_over_logs(spark, sf001):
     want = duck(sf001).execute(sql_statement("charging_sessions_from_logs")).df()
     got = log_jobs.charging_sessions(spark, sf001).toPandas()
     assert_same_rows(got, want, ["network", "connector_id", "session_start"], tol=1e-9)
+
+
+def test_windowed_station_metrics_match_sql_over_histories(spark, sf001):
+    con = duck(sf001)
+    con.execute(f"CREATE VIEW station_intervals AS {sql_statement('station_history')}")
+    con.execute(f"CREATE VIEW connector_intervals AS {sql_statement('connector_history')}")
+    want = con.execute(sql_statement("windowed_station_metrics_from_histories")).df()
+    got = map_jobs.windowed_station_metrics(spark, sf001).select(*want.columns).toPandas()
+    assert_same_rows(got, want, ["network", "station_id"], tol=1e-5)
