@@ -70,3 +70,9 @@ def test_windowed_station_metrics_match_sql_over_histories(spark, sf001):
     want = con.execute(sql_statement("windowed_station_metrics_from_histories")).df()
     got = map_jobs.windowed_station_metrics(spark, sf001).select(*want.columns).toPandas()
     assert_same_rows(got, want, ["network", "station_id"], tol=1e-5)
+
+
+def test_poll_usage_matches_sql_over_logs(spark, sf001):
+    want = duck(sf001).execute(sql_statement("poll_usage_from_logs")).df()
+    got = log_jobs.poll_usage_by_connector(spark, sf001).toPandas()
+    assert_same_rows(got, want, ["network", "connector_id"], tol=1e-9)
