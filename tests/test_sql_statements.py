@@ -76,3 +76,9 @@ def test_poll_usage_matches_sql_over_logs(spark, sf001):
     want = duck(sf001).execute(sql_statement("poll_usage_from_logs")).df()
     got = log_jobs.poll_usage_by_connector(spark, sf001).toPandas()
     assert_same_rows(got, want, ["network", "connector_id"], tol=1e-9)
+
+
+def test_poll_cadence_matches_sql_over_logs(spark, sf001):
+    want = duck(sf001).execute(sql_statement("poll_cadence_from_logs")).df()
+    got = log_jobs.poll_cadence(spark, sf001).toPandas()
+    assert_same_rows(got, want, ["network"], tol=1e-9)
