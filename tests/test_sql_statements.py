@@ -82,3 +82,9 @@ def test_poll_cadence_matches_sql_over_logs(spark, sf001):
     want = duck(sf001).execute(sql_statement("poll_cadence_from_logs")).df()
     got = log_jobs.poll_cadence(spark, sf001).toPandas()
     assert_same_rows(got, want, ["network"], tol=1e-9)
+
+
+def test_poll_hours_by_status_match_sql_over_logs(spark, sf001):
+    want = duck(sf001).execute(sql_statement("poll_hours_by_status_from_logs")).df()
+    got = log_jobs.poll_hours_by_status(spark, sf001).toPandas()
+    assert_same_rows(got, want, ["network", "status"], tol=1e-9)
