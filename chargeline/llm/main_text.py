@@ -162,7 +162,7 @@ def page_blocks(pages: DataFrame) -> DataFrame:
 
 
 def site_boilerplate(blocks: DataFrame) -> DataFrame:
-    """Per host the style paths and the texts (as hashes) that make up its template.
+    """Per host the hashes of the style paths and of the texts that make up its template.
 
     Pages that read the same count once. The entropy of a text over the n pages
     that have its node is log(pages with the text) / log(n): 0 for a text of one
@@ -170,10 +170,10 @@ def site_boilerplate(blocks: DataFrame) -> DataFrame:
     entropy of its texts and rises with the variety of its block counts.
     """
     each = (
-        blocks.where(F.size("blocks") > 0)
-        .groupBy("host", F.xxhash64("blocks").alias("page")).agg(F.any_value("blocks").alias("blocks"))
-        .select("host", "page", F.explode("blocks").alias("b"))
-        .groupBy("host", "page", "b.path", F.xxhash64("b.text").alias("text")).agg(F.count("*").alias("times"), F.min("b.main").alias("main"))
+        blocks.select("host", F.xxhash64("blocks").alias("page"), F.posexplode("blocks").alias("at", "b"))
+        .select("host", "page", "at", F.xxhash64("b.path").alias("path"), F.xxhash64("b.text").alias("text"), "b.main")
+        .distinct()
+        .groupBy("host", "page", "path", "text").agg(F.count("*").alias("times"), F.min("main").alias("main"))
     )
     pages = each.groupBy("host").agg(F.countDistinct("page").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
     texts = each.groupBy("host", "path", "text").agg(F.count("*").alias("n"), F.min("main").alias("main"))
@@ -203,13 +203,10 @@ def main_texts(pages: DataFrame) -> DataFrame:
     A page that consists of nothing but its host's template keeps its text.
     """
     blocks = stored(page_blocks(pages), "page-blocks")
-    template = site_boilerplate(blocks)
-    none = lambda name, kind: F.coalesce(name, F.array().cast(f"array<{kind}>"))
-    kept = F.filter(
-        "blocks",
-        lambda b: ~F.array_contains(none("paths", "string"), b["path"])
-        & (b["main"] | ~F.array_contains(none("texts", "bigint"), F.xxhash64(b["text"]))),
-    )
+    # Stored, so that its size is known when the pages are joined to it: while it is small, they need not move.
+    template = stored(site_boilerplate(blocks), "site-templates")
+    among = lambda value, name: F.array_contains(F.coalesce(name, F.array().cast("array<bigint>")), F.xxhash64(value))
+    kept = F.filter("blocks", lambda b: ~among(b["path"], "paths") & (b["main"] | ~among(b["text"], "texts")))
     found = blocks.join(template, "host", "left").withColumn("kept", kept)
     rest = F.when(F.size("kept") > 0, F.col("kept")).otherwise(F.col("blocks"))
     return found.select("page_id", "url", F.array_join(F.transform(rest, lambda b: b["text"]), "\n\n").alias("text")).withColumn(
