@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from chargeline.llm.tokens import SPLIT, ranks
 
 #: Distinct words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 LONG_WORD = 64
 GROUP = 4096
 _NONE = 1 << 30
@@ -33,7 +33,7 @@ _NONE = 1 << 30
 #: not decimal digits, and control characters that only Python counts as space.
 _QUICK = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 _EXACT = regex.compile(SPLIT)
-_RARE = frozenset(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("No", "Nl", "Cn") or "\x1c" <= c <= "\x1f")
+_RARE = frozenset(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("No", "Nl") or "\x1c" <= c <= "\x1f")
 
 
 def split(text: str) -> list[str]:
