@@ -8,9 +8,11 @@ how much of the shorter text the longer one contains. Built-in functions only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from chargeline.llm.tables import stored
+
 SHINGLE_WORDS = 5
 #: Share of all hashes that is kept.
 FRACTION = 0.25
@@ -44,27 +46,23 @@ def containment(a: str, b: str) -> Column:
     return F.when(F.size(a) + F.size(b) == 0, 1.0).when(smaller == 0, 0.0).otherwise(F.size(F.array_intersect(a, b)) / smaller)
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """``docs`` with ``next_<column>`` of the next document in descending order of ``doc_id``; the first follows the last.
+def ranges_with_next(docs: DataFrame) -> tuple[DataFrame, WindowSpec]:
+    """``docs`` in ranges of ``doc_id``, each followed by the first document of the next range in descending order.
 
-    Neighbours are found within ranges of ids. Only the first document of each
-    range is looked up for the range before it, so no task sees all documents.
+    Returns the rows and the window over them in which F.lead gives the next
+    document; the first document follows the last. Rows with ``_guest`` set are
+    the copies from the next range and are to be dropped afterwards. Only one
+    document of each range is copied, so no task sees all documents.
     """
-    ranged = docs.withColumn("_range", F.coalesce(F.floor(F.col("doc_id") / ID_RANGE), F.lit(-(1 << 62))))
-    within = Window.partitionBy("_range").orderBy(F.desc_nulls_last("doc_id"))
-    heads = ranged.groupBy("_range").agg(F.max("doc_id").alias("_head"))
+    place = F.coalesce(F.floor(F.col("doc_id") / ID_RANGE), F.lit(-(1 << 62))).alias("_range")
     order = Window.orderBy(F.desc("_range"))
-    first = F.first("_head").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    heads = heads.select("_range", F.coalesce(F.lead("_head").over(order), first).alias("_head"))
-    rows = docs.select(F.col("doc_id").alias("_head"), *[F.col(c).alias(f"_head_{c}") for c in columns])
-    heads = rows.join(heads, "_head").drop("_head").dropDuplicates(["_range"])
-    for c in columns:
-        ranged = ranged.withColumn(f"next_{c}", F.lead(c).over(within))
-    last = F.lead("_one").over(within).isNull()
-    ranged = ranged.withColumn("_one", F.lit(1)).withColumn("_last", last)
-    return ranged.join(heads, "_range", "left").select(
-        *docs.columns, *[F.when(F.col("_last"), F.col(f"_head_{c}")).otherwise(F.col(f"next_{c}")).alias(f"next_{c}") for c in columns]
-    )
+    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    heads = docs.groupBy(place).agg(F.max("doc_id").alias("doc_id"))
+    heads = heads.select("_range", F.coalesce(F.lead("doc_id").over(order), F.first("doc_id").over(everything)).alias("doc_id"))
+    # Stored, so that its size is known and the documents need not move to be joined to it while it is small.
+    guests = docs.join(stored(heads, "range-heads"), "doc_id").dropDuplicates(["_range"])
+    rows = docs.select("*", place, F.lit(False).alias("_guest")).unionByName(guests.withColumn("_guest", F.lit(True)))
+    return rows, Window.partitionBy("_range").orderBy("_guest", F.desc_nulls_last("doc_id"))
 
 
 def as_text(fingerprint: str) -> Column:
@@ -78,7 +76,9 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     document in descending order of ``doc_id``.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(with_fingerprint(texts, "text", "marks"), ["text", "marks"])
+    rows, following = ranges_with_next(texts)
+    marked = with_fingerprint(rows.withColumn("next_text", F.lead("text").over(following)), "text", "marks")
+    pairs = marked.withColumn("next_marks", F.lead("marks").over(following)).where(~F.col("_guest"))
     n = F.char_length("text")
     third = F.floor(n / 3).cast("int")
     edited = pairs.withColumn("edited", F.concat(F.substring("text", F.lit(1), n - third), F.substring("next_text", F.lit(1), third)))
