@@ -109,6 +109,8 @@ def close_pairs(x: np.ndarray, weight: np.ndarray, a: Node, b: Node, cosine: flo
 
 
 def _units(values: pd.Series) -> np.ndarray:
+    if not len(values):
+        return np.zeros((0, 1))
     x = np.array(values.tolist(), np.float64)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 

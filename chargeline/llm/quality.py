@@ -137,7 +137,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
                 yield pd.DataFrame({"x": list(statistics(w)), "y": y[a:b]})
 
     found = training_rows(docs, labels, "quality", rows).mapInPandas(measure, "x array<float>, y int").toPandas()
-    x = np.array(found["x"].tolist(), np.float32).reshape(len(found), -1)
+    x = np.array(found["x"].tolist(), np.float32) if len(found) else np.zeros((0, 1), np.float32)
     return fit_trees(x, found["y"].to_numpy(float))
 
 
