@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargeline.functions.timecols import add_micros, seconds_between, utc_iso_text
+from chargeline.functions.timecols import add_micros, micros, seconds_between, utc_iso_text
 from chargeline.operators.polls import distinct_attempts
 
 REASON_FAILURES = "poll_failures"
@@ -27,17 +27,14 @@ def collector_gaps(
         add_micros(F.col("prev_poll_at"), 1).alias("started_at"),
         F.col("observed_at").alias("ended_at"),
     )
-    failures = distinct_attempts(polls).filter(~F.col("ok")).select(
-        F.col("network").alias("_fn"), F.col("attempted_at").alias("_fa")
-    )
+    # One pass over failures and gap ends in time order: a gap has failures when the last one before its end is after its start.
+    failures = distinct_attempts(polls).filter(~F.col("ok")).select("network", F.col("attempted_at").alias("_at"), F.col("attempted_at").alias("_failure"))
+    before = Window.partitionBy("network").orderBy(micros(F.col("_at"))).rangeBetween(Window.unboundedPreceding, -1)
     failed_between = (
-        failures.join(
-            gaps,
-            (F.col("_fn") == F.col("network")) & (F.col("_fa") > F.col("_p")) & (F.col("_fa") < F.col("ended_at")),
-        )
-        .select("network", "started_at")
-        .distinct()
-        .withColumn("_failed", F.lit(True))
+        gaps.withColumn("_at", F.col("ended_at")).unionByName(failures, allowMissingColumns=True)
+        .withColumn("_failure", F.max("_failure").over(before))
+        .filter(F.col("_failure") > F.col("_p"))
+        .select("network", "started_at", F.lit(True).alias("_failed"))
     )
 
     def marked(closed: DataFrame, name: str) -> DataFrame:

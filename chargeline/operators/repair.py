@@ -3,8 +3,8 @@
 An outage [G0, G1] says the collector saw nothing trustworthy in between. A
 history row spans it when it starts before G0 and has not ended before G1.
 Repair splits each spanning row into the part before G0, an unknown row over
-the outage and the resumed part after G1. Outages are a small, operator-filed
-table; it is broadcast only after its size has been checked.
+the outage and the resumed part after G1. Intervals and outages meet on the days
+that they share, so an interval is never paired with the outages of other days.
 """
 
 from __future__ import annotations
@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from chargeline.operators.history import BASIS_MANUAL_GAP, GAP_STATUS_CODE
 from chargeline.operators.neighbours import with_neighbour
 
-# Above this many outages the range joins shuffle instead of broadcasting.
-BROADCAST_OUTAGE_LIMIT = 100_000
-
 REPAIRED_COLUMNS = [
     "network", "connector_id", "started_at", "status", "status_description", "metadata_basis", "power_kw",
     "price", "battery_at_start", "battery_at_end", "last_confirmed_at", "ended_at",
@@ -30,9 +27,19 @@ def distinct_outages(outage_reports: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _sized(outages: DataFrame) -> DataFrame:
-    """Broadcast the outage table when it is provably small."""
-    return F.broadcast(outages) if outages.count() <= BROADCAST_OUTAGE_LIMIT else outages
+def with_near_outages(rows: DataFrame, outages: DataFrame) -> DataFrame:
+    """Each interval with every outage of its network that it overlaps or touches.
+
+    Intervals are repeated only for days with an outage, and a pair is kept on
+    the first day that both cover.
+    """
+    low, high = F.least("g0", "g1"), F.greatest("g0", "g1")
+    daily = outages.withColumn("_day", F.explode(F.sequence(F.to_date(low), F.to_date(high))))
+    days = daily.groupBy("network").agg(F.collect_set("_day").alias("_days"))
+    begin, end = F.to_date("started_at"), F.to_date("ended_at")
+    shared = F.filter("_days", lambda d: (d >= begin) & (end.isNull() | (d <= end)))
+    met = rows.join(days, "network").withColumn("_day", F.explode(shared)).drop("_days").join(daily, ["network", "_day"])
+    return met.filter(F.col("_day") == F.greatest(begin, F.to_date(low))).drop("_day")
 
 
 def history_rows(station_intervals: DataFrame, connector_intervals: DataFrame) -> DataFrame:
@@ -50,16 +57,14 @@ def spans(g0: Column, g1: Column) -> Column:
 
 
 def intervals_spanning(rows: DataFrame, outages: DataFrame) -> DataFrame:
-    o = _sized(outages)
-    j = rows.join(o, "network").filter(spans(F.col("g0"), F.col("g1")))
+    j = with_near_outages(rows, outages).filter(spans(F.col("g0"), F.col("g1")))
     return j.select("gap_id", "network", "kind", "entity_id", "started_at", "last_confirmed_at", "ended_at")
 
 
 def validate_outages(rows: DataFrame, outages: DataFrame) -> DataFrame:
     """One row per outage and violated rule with the number of offending rows; none for a valid outage."""
-    o = _sized(outages)
     g0, g1 = F.col("g0"), F.col("g1")
-    j = rows.join(o, "network")
+    j = with_near_outages(rows, outages)
 
     def inside(t: Column) -> Column:
         return (t > g0) & (t < g1)
@@ -87,7 +92,7 @@ def validate_outages(rows: DataFrame, outages: DataFrame) -> DataFrame:
         .groupBy("network", "gap_id")
         .agg(F.count("*").alias("missing_successor"))
     )
-    a = o.alias("a")
+    a = outages.alias("a")
     b = outages.select(F.col("network").alias("_bn"), F.col("gap_id").alias("_bid"), F.col("g0").alias("_b0"),
                        F.col("g1").alias("_b1"))
     overlapping = (
@@ -130,9 +135,8 @@ def split_spanning(history: DataFrame, keys: list[str], outages: DataFrame, unkn
     The outages spanned by one row are ordered; the piece resumed after one
     outage ends where the next one starts.
     """
-    o = _sized(outages)
     tagged = history.withColumn("_row", F.struct(*history.columns))
-    hits = tagged.join(o, "network").filter(spans(F.col("g0"), F.col("g1")))
+    hits = with_near_outages(tagged, outages).filter(spans(F.col("g0"), F.col("g1")))
     per_row = hits.groupBy(*keys, "started_at").agg(
         F.first("_row").alias("_row"),
         F.array_sort(F.collect_list(F.struct("g0", "g1", "gap_id", "reason"))).alias("_outs"),
@@ -219,10 +223,9 @@ def audit_rows(before_rows: DataFrame, outages: DataFrame, repaired_at) -> DataF
 
 
 def verify_repair(before_connectors: DataFrame, repaired: DataFrame, outages: DataFrame) -> DataFrame:
-    o = _sized(outages)
-    expected = before_connectors.join(o, "network").filter(spans(F.col("g0"), F.col("g1"))).groupBy(
+    expected = with_near_outages(before_connectors, outages).filter(spans(F.col("g0"), F.col("g1"))).groupBy(
         "network", "gap_id").agg(F.count("*").alias("expected_unknown"))
-    r = repaired.join(o, "network")
+    r = with_near_outages(repaired, outages)
     found = r.groupBy("network", "gap_id").agg(
         F.count_if((F.col("metadata_basis") == BASIS_MANUAL_GAP) & (F.col("started_at") == F.col("g0"))
                    & (F.col("ended_at") == F.col("g1"))).alias("unknown_rows"),
