@@ -38,7 +38,7 @@ def _tag_connector_snapshots(snapshots: DataFrame, polls: DataFrame) -> DataFram
     )
     reason = (
         F.when(F.col("_poll_ok").isNull(), "unknown_poll")
-        .when(~F.col("_poll_ok") | F.col("_poll_observed_at").isNull(), "poll_not_successful")
+        .when(~F.col("_poll_ok"), "poll_not_successful")
         .when(F.col("item_pos") < F.col("_top_pos"), "superseded_in_poll")
         .when(F.col("_rank") > 1, "repeated_row")
     )

@@ -26,7 +26,7 @@ def clean_connector_observations(spark: SparkSession, data_dir: str, out_dir: st
     quarantine = observations.quarantined_connector_snapshots(a.tables.connector_snapshots, a.polls)
     write_parquet(quarantine, join_path(out_dir, "quarantine"))
     columns = observations.CONNECTOR_OBSERVATION_COLUMNS
-    clean = a.connector_obs.select(*columns).withColumn("poll_date", F.to_date("observed_at"))
+    clean = observations.clean_connector_observations(a.tables.connector_snapshots, a.polls).withColumn("poll_date", F.to_date("observed_at"))
     write_parquet(clean, join_path(out_dir, "clean"), ["network", "poll_date"])
     return spark.read.parquet(join_path(out_dir, "clean")).select(*columns)
 
@@ -86,8 +86,9 @@ def poll_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per successful poll: entities seen, intervals opened and whether a gap came before it."""
     a = FeedA(spark, data_dir)
     keys = ["network", "observed_at"]
-    stations = a.station_obs.groupBy(*keys).agg(F.count("*").alias("stations"))
-    connectors = a.connector_obs.groupBy(*keys).agg(F.count("*").alias("connectors"))
+    good = polls.distinct_attempts(a.polls).filter("ok").select("attempt_id", "network", "observed_at")
+    stations = a.station_snapshots.groupBy("attempt_id").agg(F.countDistinct("station_id").alias("stations"))
+    connectors = a.connector_snapshots.groupBy("attempt_id").agg(F.countDistinct("connector_id").alias("connectors"))
     s_opened = a.station_runs.groupBy("network", F.col("started_at").alias("observed_at")).agg(
         F.count("*").alias("station_intervals_opened")
     )
@@ -95,9 +96,9 @@ def poll_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("connector_intervals_opened")
     )
     out = (
-        a.timeline.select("attempt_id", "network", "observed_at", "gap_before")
-        .join(stations, keys, "left")
-        .join(connectors, keys, "left")
+        good.join(a.timeline.select("attempt_id", "gap_before"), "attempt_id", "left")
+        .join(stations, "attempt_id", "left")
+        .join(connectors, "attempt_id", "left")
         .join(s_opened, keys, "left")
         .join(c_opened, keys, "left")
     )
@@ -109,7 +110,7 @@ def poll_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
             for c in ("stations", "connectors", "station_intervals_opened", "connector_intervals_opened")
         ],
-        F.col("gap_before").cast("int").alias("gaps_created"),
+        F.coalesce(F.col("gap_before").cast("int"), F.lit(0)).alias("gaps_created"),
     )
 
 
