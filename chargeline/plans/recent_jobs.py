@@ -59,7 +59,9 @@ def battery_stats(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
 
 def recent_report(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, hours: float = 24,
                   load_factors: Sequence[float] = recent.DEFAULT_LOAD_FACTORS,
-                  out_dir: str | None = None) -> DataFrame:
+                  price_open_intervals: bool = False, time_zone: str = recent.DEFAULT_TARIFF_ZONE,
+                  night_start_hour: int = 1, night_end_hour: int = 8, day_price: float = 120.0,
+                  night_price: float = 100.0, out_dir: str | None = None) -> DataFrame:
     """The recent-activity report in one job.
 
     The clipped charging intervals are checkpointed once; revenue per load
@@ -70,7 +72,8 @@ def recent_report(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
     a = FeedA(spark, data_dir)
     a.materialize("timeline", "state", "connector_obs", "station_obs", "connector_runs")
     rows = _recent(a, as_of, hours).checkpoint(eager=True)
-    pieces = recent.split_by_tariff(rows)
+    pieces = recent.split_by_tariff(rows, time_zone, night_start_hour, night_end_hour, day_price, night_price,
+                                    include_open=price_open_intervals)
     write_parquet(recent.time_of_use_revenue(pieces, a.state, load_factors), join_path(out_dir, "revenue"))
     usage = recent.recent_station_usage(rows)
     write_parquet(usage, join_path(out_dir, "station_usage"))

@@ -36,7 +36,9 @@ def _existing_audit(spark: SparkSession, audit_path: str | None) -> DataFrame |
         return None
     try:
         return spark.read.parquet(audit_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
