@@ -147,3 +147,8 @@ def compact_poll_logs(spark: SparkSession, data_dir: str, out_dir: str | None =
     polls.select("network", text.alias("value")).write.partitionBy("network").text(join_path(out_dir, "lines"))
     return polls.select("network", "polled_at", F.col("connectors").cast("long").alias("connectors"),
                         "first_line_id", "last_line_id")
+
+
+def poll_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every malformed poll-log line with the reason why it cannot be used."""
+    return logs.quarantined_poll_lines(PollLogs(spark, data_dir).tables.poll_logs).select("line_id", "network", "reason", "line")

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Poll time: ISO-8601 text that must carry a UTC offset or 'Z'.
-OFFSET_PATTERN = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+from chargeline.sources.strict_json import is_object, parse_whole
+
+# Poll time: ISO-8601 text with a date, a time of day and a UTC offset or 'Z'.
+POLL_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|z|[+-]\d{2}(:?\d{2})?)$"
 
 FEED_B_TEXT = ["station_id", "station_name", "address", "city", "station_type", "connector_id", "connector_type",
                "connector_type_group", "status"]
@@ -28,29 +30,30 @@ FEED_C_COLUMNS = ["station_id", "station_name", "address", "connector_id", "conn
 
 
 def _classified(poll_logs: DataFrame) -> DataFrame:
-    parsed = poll_logs.withColumn("_v", F.try_parse_json(F.col("line")))
-    polled_text = F.try_variant_get(F.col("_v"), "$.polled_at", "string")
+    parsed = poll_logs.withColumn("_v", parse_whole(F.col("line")))
+    polled = F.try_variant_get(F.col("_v"), "$.polled_at", "variant")
+    polled_text = F.when(F.schema_of_variant(polled) == "STRING", F.try_variant_get(polled, "$", "string"))
     connectors = F.try_variant_get(F.col("_v"), "$.connectors", "array<variant>")
     parsed = parsed.withColumn("_polled_text", polled_text).withColumn("_connectors", connectors)
     polled_at = F.when(
-        F.col("_polled_text").rlike(OFFSET_PATTERN), F.col("_polled_text").try_cast("timestamp")
+        F.col("_polled_text").rlike(POLL_TIME_PATTERN), F.col("_polled_text").try_cast("timestamp")
     )
     parsed = parsed.withColumn("polled_at", polled_at)
     reason = (
-        F.when(F.col("line").isNull() | (F.trim(F.col("line")) == ""), "blank_line")
-        .when(F.col("_v").isNull(), "unparsable_json")
-        .when(F.col("_connectors").isNull(), "no_connector_list")
-        .when(F.col("_polled_text").isNull(), "missing_polled_at")
-        .when(~F.col("_polled_text").rlike(OFFSET_PATTERN), "polled_at_without_offset")
-        .when(F.col("polled_at").isNull(), "unreadable_polled_at")
+        F.when(F.coalesce(F.col("line"), F.lit("")).rlike(r"^\s*$"), "blank")
+        .when(F.col("_v").isNull(), "invalid_json")
+        .when(~is_object(F.col("_v")), "not_object")
+        .when(F.col("polled_at").isNull(), "bad_time")
+        .when(F.col("_connectors").isNull(), "no_connectors")
     )
     return parsed.withColumn("reason", reason)
 
 
 def _first_copies(lines: DataFrame) -> DataFrame:
     """Lines with identical network and text count once: keep the smallest line_id."""
-    first = lines.groupBy("network", "line").agg(F.min("line_id").alias("line_id"))
-    return first.select("line_id", "network", "line")
+    # Only digests and ids are grouped; the long lines stay where they are read.
+    first = lines.groupBy("network", F.sha2("line", 256)).agg(F.min("line_id").alias("line_id"))
+    return lines.join(first.select("line_id"), "line_id", "left_semi").select("line_id", "network", "line")
 
 
 def read_poll_logs(poll_logs: DataFrame, cutoff=None) -> DataFrame:
@@ -68,7 +71,8 @@ def read_poll_logs(poll_logs: DataFrame, cutoff=None) -> DataFrame:
 
 
 def quarantined_poll_lines(poll_logs: DataFrame) -> DataFrame:
-    c = _classified(_first_copies(poll_logs)).filter(F.col("reason").isNotNull())
+    """Every malformed line with the first reason that applies; repeated lines are listed each time."""
+    c = _classified(poll_logs).filter(F.col("reason").isNotNull())
     return c.select("line_id", "network", "reason", "line")
 
 

@@ -43,6 +43,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ("http_status", I), ("body", S),
     ),
     "poll_logs": _schema(("line_id", L), ("network", S), ("line", S)),
+    "tile_responses": _schema(
+        ("response_id", L), ("network", S), ("polled_at", TS), ("tile", I), ("http_status", I), ("body", S),
+    ),
+    "station_responses": _schema(
+        ("response_id", L), ("network", S), ("polled_at", TS), ("kind", S), ("station_id", L), ("http_status", I),
+        ("body", S),
+    ),
     "outage_reports": _schema(
         ("gap_id", S), ("network", S), ("started_at", TS), ("ended_at", TS), ("reason", S), ("reported_at", TS),
     ),
