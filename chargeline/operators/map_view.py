@@ -175,7 +175,7 @@ def _cell_aggregate(metrics: DataFrame, g: float, sums: list[str], with_connecto
     aggs += [F.sum(c).alias(c) for c in sums]
     # Busiest station: most busy hours, ties to the smallest name.
     aggs.append(
-        F.min_by(F.col("name"), F.struct((-F.col("busy_hours")).alias("b"), F.col("name").alias("n"))).alias(
+        F.min_by(F.col("name"), F.struct((-F.round("busy_hours", 6)).alias("b"), F.col("name").alias("n"))).alias(
             "busiest_station"
         )
     )
