@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeline.operators import feeds
-from chargeline.session import use_utc
+from chargeline.plans.io import join_path, write_and_read
+from chargeline.session import new_output_dir, use_utc
+from chargeline.sources import responses
 from chargeline.sources.strict_json import is_object, parse_whole
 from chargeline.sources.tables import Tables
 
@@ -39,3 +43,26 @@ def resolve_station_details(spark: SparkSession, data_dir: str) -> DataFrame:
         F.to_json(get("_v", "$.connectors", "variant")).alias("connectors"),
     )
     return feeds.resolve_station_details(listing, details).distinct()
+
+
+def _ingest(classified: DataFrame, flatten: Callable[[DataFrame, DataFrame], DataFrame], out_dir: str) -> DataFrame:
+    """Write failed responses to the quarantine, then the connector rows, and append their polls to the poll log."""
+    failed = write_and_read(responses.failed_responses(classified), join_path(out_dir, "quarantine"))
+    connectors = write_and_read(flatten(classified, failed), join_path(out_dir, "connectors"))
+    lines = responses.poll_log_lines(connectors)
+    lines.write.mode("append").parquet(join_path(out_dir, "poll_log"))
+    return connectors
+
+
+def ingest_tile_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Connector rows of every complete feed-B poll, merged from its overlapping map tiles."""
+    out_dir = out_dir or new_output_dir(use_utc(spark), "tile_ingest")
+    tiles = responses.classify_tiles(Tables(spark, data_dir).tile_responses)
+    return _ingest(tiles, responses.tile_connectors, out_dir)
+
+
+def ingest_station_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Connector rows of every feed-C poll, from the details of the stations that it lists."""
+    out_dir = out_dir or new_output_dir(use_utc(spark), "station_ingest")
+    answers = responses.classify_station_responses(Tables(spark, data_dir).station_responses)
+    return _ingest(answers, responses.station_connectors, out_dir)

@@ -18,6 +18,10 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
+_OUTAGES = _schema(
+    ("gap_id", S), ("network", S), ("started_at", TS), ("ended_at", TS), ("reason", S), ("reported_at", TS),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "networks": _schema(
         ("network", S), ("display_name", S), ("payload_shape", S), ("time_zone", S),
@@ -50,9 +54,21 @@ SCHEMAS: dict[str, T.StructType] = {
         ("response_id", L), ("network", S), ("polled_at", TS), ("kind", S), ("station_id", L), ("http_status", I),
         ("body", S),
     ),
-    "outage_reports": _schema(
-        ("gap_id", S), ("network", S), ("started_at", TS), ("ended_at", TS), ("reason", S), ("reported_at", TS),
+    "outage_reports": _OUTAGES,
+    "stored_station_intervals": _schema(
+        ("interval_id", L), ("network", S), ("station_id", S), ("status", S), ("started_at", TS),
+        ("last_confirmed_at", TS), ("ended_at", TS),
+    ),
+    "stored_connector_intervals": _schema(
+        ("interval_id", L), ("network", S), ("connector_id", S), ("station_id", S), ("status_code", S), ("status", S),
+        ("status_description", S), ("power_kw", D), ("price", D), ("battery_at_start", D), ("battery_at_end", D),
+        ("metadata_basis", S), ("started_at", TS), ("last_confirmed_at", TS), ("ended_at", TS),
+    ),
+    "stored_collector_state": _schema(
+        ("network", S), ("last_attempt_at", TS), ("last_success_at", TS), ("last_error", S),
+        ("consecutive_failures", I), ("poll_count", L), ("last_response_hash", S),
     ),
+    "stored_outages": _OUTAGES,
 }
 
 
