@@ -18,9 +18,12 @@ def gap_id(started_at, ended_at):
 
 
 def collector_gaps(
-    timeline: DataFrame, polls: DataFrame, closed_connector_runs: DataFrame, closed_station_runs: DataFrame
+    timeline: DataFrame, polls: DataFrame, closed_connector_runs: DataFrame, closed_station_runs: DataFrame | None
 ) -> DataFrame:
-    """One audit row per gap between successive successful polls, with the interval rows it marked."""
+    """One audit row per gap between successive successful polls, with the interval rows it marked.
+
+    Without station runs the number of marked station intervals is null.
+    """
     gaps = timeline.filter("gap_before").select(
         "network",
         F.col("prev_poll_at").alias("_p"),
@@ -44,11 +47,13 @@ def collector_gaps(
             .agg(F.count("*").alias(name))
         )
 
-    out = (
-        gaps.join(failed_between, ["network", "started_at"], "left")
-        .join(marked(closed_station_runs, "station_intervals_marked"), ["network", "started_at"], "left")
-        .join(marked(closed_connector_runs, "connector_intervals_marked"), ["network", "started_at"], "left")
+    out = gaps.join(failed_between, ["network", "started_at"], "left").join(
+        marked(closed_connector_runs, "connector_intervals_marked"), ["network", "started_at"], "left"
     )
+    stations = F.lit(None)
+    if closed_station_runs is not None:
+        out = out.join(marked(closed_station_runs, "station_intervals_marked"), ["network", "started_at"], "left")
+        stations = F.coalesce(F.col("station_intervals_marked"), F.lit(0))
     return out.select(
         "network",
         gap_id(F.col("started_at"), F.col("ended_at")).alias("gap_id"),
@@ -57,6 +62,6 @@ def collector_gaps(
         seconds_between(F.col("started_at"), F.col("ended_at")).alias("duration_seconds"),
         F.when(F.col("_failed"), REASON_FAILURES).otherwise(REASON_RESTART).alias("reason"),
         F.col("ended_at").alias("detected_at"),
-        F.coalesce(F.col("station_intervals_marked"), F.lit(0)).cast("long").alias("station_intervals_marked"),
+        stations.cast("long").alias("station_intervals_marked"),
         F.coalesce(F.col("connector_intervals_marked"), F.lit(0)).cast("long").alias("connector_intervals_marked"),
     )

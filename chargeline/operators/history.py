@@ -218,13 +218,14 @@ def connector_intervals_from_runs(closed: DataFrame, with_previous: bool = False
     """Observed intervals plus one unknown interval for every run closed by a gap.
 
     With ``with_previous`` the rows keep ``prev_confirmed_at``, the confirmation
-    time of the entity's previous interval.
+    time of the entity's previous interval. Runs may bring their own ``metadata_basis``.
     """
     extra = ["prev_confirmed_at"] if with_previous else []
+    basis = F.col("metadata_basis") if "metadata_basis" in closed.columns else F.lit(BASIS_OBSERVED).alias("metadata_basis")
     observed = closed.select(
         "network", "connector_id", "started_at", "station_id", "status_code",
         connector_status(F.col("status_code")).alias("status"), "status_description", "power_kw", "price",
-        "battery_at_start", "battery_at_end", F.lit(BASIS_OBSERVED).alias("metadata_basis"),
+        "battery_at_start", "battery_at_end", basis,
         "last_confirmed_at", "ended_at", *extra,
     )
     gaps = closed.filter("closed_by_gap").select(

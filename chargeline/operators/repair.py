@@ -196,9 +196,9 @@ def repair_station_history(station_intervals: DataFrame, outages: DataFrame) ->
     return split_spanning(station_intervals, ["network", "station_id"], outages, {"status": F.lit("unknown")}, {})
 
 
-def overlapping_intervals(history: DataFrame) -> DataFrame:
-    """Rows whose predecessor (per connector by started_at) ends after they start or is still open."""
-    keys = ["network", "connector_id"]
+def overlapping_intervals(history: DataFrame, entity: str = "connector_id") -> DataFrame:
+    """Rows whose predecessor (per entity by started_at) ends after they start or is still open."""
+    keys = ["network", entity]
     base = history.select(*keys, "started_at", "ended_at")
     p = with_neighbour(base, keys, "started_at", ["started_at", "ended_at"], "previous", "previous_")
     bad = F.col("previous_exists") & (
@@ -222,17 +222,22 @@ def audit_rows(before_rows: DataFrame, outages: DataFrame, repaired_at) -> DataF
     )
 
 
-def verify_repair(before_connectors: DataFrame, repaired: DataFrame, outages: DataFrame) -> DataFrame:
-    expected = with_near_outages(before_connectors, outages).filter(spans(F.col("g0"), F.col("g1"))).groupBy(
+def verify_repair(before: DataFrame, repaired: DataFrame, outages: DataFrame, entity: str = "connector_id") -> DataFrame:
+    """Per applied outage: expected and found unknown rows, known rows still crossing it, and overlaps.
+
+    No row starts at the start of a valid outage before the repair, so an unknown
+    row that covers exactly the outage comes from the repair.
+    """
+    expected = with_near_outages(before, outages).filter(spans(F.col("g0"), F.col("g1"))).groupBy(
         "network", "gap_id").agg(F.count("*").alias("expected_unknown"))
     r = with_near_outages(repaired, outages)
     found = r.groupBy("network", "gap_id").agg(
-        F.count_if((F.col("metadata_basis") == BASIS_MANUAL_GAP) & (F.col("started_at") == F.col("g0"))
+        F.count_if((F.col("status") == "unknown") & (F.col("started_at") == F.col("g0"))
                    & (F.col("ended_at") == F.col("g1"))).alias("unknown_rows"),
         F.count_if((F.col("status") != "unknown") & (F.col("started_at") < F.col("g1"))
                    & (F.col("ended_at").isNull() | (F.col("ended_at") > F.col("g0")))).alias("crossing_known"),
     )
-    overlaps = overlapping_intervals(repaired).groupBy("network").agg(F.count("*").alias("overlaps"))
+    overlaps = overlapping_intervals(repaired, entity).groupBy("network").agg(F.count("*").alias("overlaps"))
     v = (
         outages.select("network", "gap_id")
         .join(expected, ["network", "gap_id"], "left")

@@ -23,8 +23,10 @@ class FeedA:
     SHARED_STAGES = ("timeline", "state", "connector_obs", "station_obs", "connector_runs", "station_runs")
 
     def __init__(self, spark: SparkSession, data_dir: str, gap_seconds: int = polls.GAP_THRESHOLD_SECONDS,
-                 station_ids=None, connector_ids=None):
-        """``station_ids`` / ``connector_ids`` restrict the snapshots to those entities.
+                 station_ids=None, connector_ids=None, until=None):
+        """``until`` leaves out every poll observed (failed ones: attempted) at or after that instant.
+
+        ``station_ids`` / ``connector_ids`` restrict the snapshots to those entities.
 
         The poll timeline always covers every poll, so the histories of the chosen
         entities are exactly their rows of the full history, while the snapshot
@@ -33,6 +35,7 @@ class FeedA:
         self.spark = use_utc(spark)
         self.tables = Tables(spark, data_dir)
         self.gap_seconds = gap_seconds
+        self.until = until
         self.station_ids = list(station_ids) if station_ids is not None else None
         self.connector_ids = list(connector_ids) if connector_ids is not None else None
         self._materialized: dict[str, DataFrame] = {}
@@ -53,7 +56,10 @@ class FeedA:
 
     @cached_property
     def polls(self) -> DataFrame:
-        return self.tables.collector_polls
+        rows = self.tables.collector_polls
+        if self.until is None:
+            return rows
+        return rows.filter(F.coalesce("observed_at", "attempted_at") < F.lit(self.until).cast("timestamp"))
 
     @cached_property
     def station_snapshots(self) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeline.operators import history, observations, polls
+from chargeline.operators import gaps, history, observations, polls, stored_history
 from chargeline.plans.feed_a import FeedA
 from chargeline.plans.io import join_path, write_and_read, write_parquet
 from chargeline.session import new_output_dir
@@ -48,6 +48,24 @@ def build_connector_history(spark: SparkSession, data_dir: str, out_dir: str | N
     )
 
 
+def extend_connector_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored connector history, continued with the polls that came after it.
+
+    Writes the extended intervals, the collector state from which the next run
+    continues, and the gaps found among the new polls.
+    """
+    t = FeedA(spark, data_dir).tables
+    out_dir = out_dir or new_output_dir(spark, "extended_history")
+    stored = stored_history.newest_versions(t.stored_connector_intervals, stored_history.KEYS)
+    extension = stored_history.Extension(stored, t.stored_collector_state, t.connector_snapshots, t.collector_polls)
+    write_parquet(extension.collector_state(), join_path(out_dir, "collector_state"))
+    # The runs feed both the intervals and the gap counts.
+    extension.runs = write_and_read(extension.runs, join_path(out_dir, "new_runs"))
+    found = gaps.collector_gaps(extension.timeline, extension.new_attempts, extension.runs, None)
+    write_parquet(found, join_path(out_dir, "collector_gaps"))
+    return write_and_read(extension.intervals(), join_path(out_dir, "connector_intervals"))
+
+
 def build_station_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Station status intervals, stored by network."""
     a = FeedA(spark, data_dir)

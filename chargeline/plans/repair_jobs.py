@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from chargeline.operators import repair
+from chargeline.operators import repair, stored_history
+from chargeline.operators.history import STATION_INTERVAL_COLUMNS
 from chargeline.plans.feed_a import FeedA
-from chargeline.plans.io import join_path, write_parquet
+from chargeline.plans.io import join_path, write_and_read, write_parquet
 from chargeline.plans.lookup_jobs import DEFAULT_AS_OF
-from chargeline.session import new_output_dir
+from chargeline.session import new_output_dir, use_utc
+from chargeline.sources.tables import Tables
 
 
 def _outages(a: FeedA) -> DataFrame:
@@ -90,3 +92,31 @@ def verify_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.verify_repair(r.a.connector_intervals, r.connectors(), r.valid)
 
 
+def station_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None, audit_path: str | None = None,
+                   repaired_at: str = DEFAULT_AS_OF) -> DataFrame:
+    """Mark operator-filed outages as unknown in the stored histories and return the repaired station intervals.
+
+    Nothing changes before every outage is checked against both interval tables.
+    Invalid outages change nothing, nor do those that the audit at ``audit_path``
+    already holds, since the stored tables then contain them. Rejections, both
+    repaired tables, their verification and the audit are written to ``out_dir``.
+    """
+    tables = Tables(use_utc(spark), data_dir)
+    out_dir = out_dir or new_output_dir(spark, "station_repair")
+    before = {}
+    for entity, stored in (("station_id", tables.stored_station_intervals), ("connector_id", tables.stored_connector_intervals)):
+        keys = ["network", entity]
+        clean = stored_history.close_superseded(stored_history.newest_versions(stored, keys), keys)
+        before[entity] = write_and_read(clean, join_path(out_dir, "before", entity))
+    rows = repair.history_rows(before["station_id"], before["connector_id"])
+    outages = repair.distinct_outages(tables.stored_outages)
+    rejected = write_and_read(repair.validate_outages(rows, outages), join_path(out_dir, "rejections"))
+    valid = repair.valid_outages(outages, rejected, _existing_audit(spark, audit_path))
+    valid = write_and_read(valid, join_path(out_dir, "applied"))
+    repaired = {}
+    for entity, split in (("station_id", repair.repair_station_history), ("connector_id", repair.repair_connector_history)):
+        repaired[entity] = write_and_read(split(before[entity], valid), join_path(out_dir, "repaired", entity))
+        check = repair.verify_repair(before[entity], repaired[entity], valid, entity)
+        write_parquet(check, join_path(out_dir, "verification", entity))
+    repair.audit_rows(rows, valid, repaired_at).write.mode("append").parquet(audit_path or join_path(out_dir, "audit"))
+    return repaired["station_id"].select(*STATION_INTERVAL_COLUMNS)
