@@ -1,15 +1,16 @@
 """Continuous ingestion of landed feed-A response pages.
 
-Pages stream in from a folder of Parquet files. A poll (network, attempted_at)
-is applied once it is complete: when a page of a later attempt of the same
-network has arrived, or when the source is drained. Pages of polls not yet
-complete are kept as state between micro-batches. Outputs are written per
+The pages of one poll (network, attempted_at) may arrive in different
+micro-batches, and nothing tells how many there are. So each micro-batch stores its
+pages, builds every poll that it touches again from all pages of that poll so far,
+and writes the rows as a new version. Readers take the newest version of each poll,
+which is the whole poll once all its pages have arrived. Outputs are written per
 batch id (see ``store``), so a restart resumes without loss or duplication.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeline.plans.io import join_path
@@ -18,42 +19,42 @@ from chargeline.sources.tables import SCHEMAS
 from chargeline.streaming.store import BatchStore
 
 PAGE_SCHEMA = SCHEMAS["landed_responses"]
+POLL = ["network", "attempted_at"]
 
 
-def _apply(pages: DataFrame, store: BatchStore, batch_id) -> None:
-    classified = landed.classify_pages(pages)
+def process_batch(batch: DataFrame, batch_id: int, store: BatchStore) -> None:
+    """Store this batch's pages and write a new version of every poll they belong to."""
+    store.write(batch.select(*PAGE_SCHEMA.fieldNames()), "pages", batch_id)
+    touched = store.read_batch("pages", batch_id, PAGE_SCHEMA).select(*POLL).distinct()
+    # The time range lets the scan skip the stored pages of other polls.
+    first, last = touched.agg(F.min("attempted_at"), F.max("attempted_at")).first()
+    if first is None:
+        return
+    pages = store.read_up_to("pages", batch_id, PAGE_SCHEMA).filter(F.col("attempted_at").between(first, last))
+    pages = pages.join(touched, POLL, "left_semi").dropDuplicates(["response_id"])
+    store.write(landed.classify_pages(pages).drop("body"), "classified", batch_id)
+    classified = store.read_batch("classified", batch_id)
     store.write(landed.poll_outcomes(classified), "polls", batch_id)
     store.write(landed.quarantined_pages(classified), "quarantine", batch_id)
     entries = landed.station_entries(classified)
     connectors = landed.connector_rows(entries)
-    store.write(connectors.select(*landed.CONNECTOR_COLUMNS), "connector_observations", batch_id)
-    store.write(landed.station_rows(entries, connectors).drop("attempted_at"), "station_observations", batch_id)
-
-
-def process_batch(batch: DataFrame, batch_id: int, store: BatchStore) -> None:
-    """Apply the complete polls among the pending pages and this batch's pages; keep the rest pending."""
-    pending = store.read_state("pending", batch_id, PAGE_SCHEMA)
-    pages = pending.unionByName(batch.select(*PAGE_SCHEMA.fieldNames())).dropDuplicates(["response_id"])
-    pages = pages.checkpoint(eager=True)
-    newest = Window.partitionBy("network")
-    complete = F.col("attempted_at") < F.max("attempted_at").over(newest)
-    tagged = pages.withColumn("_complete", complete)
-    _apply(tagged.filter("_complete").drop("_complete"), store, batch_id)
-    store.write(tagged.filter(~F.col("_complete")).drop("_complete"), "pending", batch_id)
+    store.write(connectors.select("attempted_at", *landed.CONNECTOR_COLUMNS), "connector_observations", batch_id)
+    store.write(landed.station_rows(entries, connectors), "station_observations", batch_id)
 
 
-def flush(spark: SparkSession, store: BatchStore) -> None:
-    """Apply the pages still pending after the source is drained; rewritten on every drain."""
-    last = store.latest_batch("pending")
-    pending = (spark.read.schema(PAGE_SCHEMA).parquet(store.path("pending", last)) if last is not None
-               else spark.createDataFrame([], PAGE_SCHEMA))
-    _apply(pending, store, "drained")
+def newest_versions(store: BatchStore, table: str) -> DataFrame | None:
+    """The rows of an output table that belong to the newest version of their poll; None before the first batch."""
+    polls, rows = store.read_versions("polls"), store.read_versions(table)
+    if polls is None or rows is None:
+        return None
+    newest = polls.groupBy(*POLL).agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, [*POLL, "batch_id"], "left_semi").drop("batch_id")
 
 
 def stream_observations(spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int = 1):
     """Run the ingestion stream until every file now in ``source_dir`` is applied; return the connector table.
 
-    ``out_dir`` holds the checkpoint, the per-batch outputs and the pending pages.
+    ``out_dir`` holds the checkpoint, the stored pages and the versions of each output.
     """
     store = BatchStore(spark, join_path(out_dir, "tables"))
     stream = (
@@ -68,8 +69,10 @@ def stream_observations(spark: SparkSession, source_dir: str, out_dir: str, max_
         .start()
     )
     query.awaitTermination()
-    flush(spark, store)
-    return store.read_all("connector_observations", connector_schema(spark))
+    rows = newest_versions(store, "connector_observations")
+    if rows is None:
+        return spark.createDataFrame([], connector_schema(spark))
+    return rows.select(*landed.CONNECTOR_COLUMNS)
 
 
 def connector_schema(spark: SparkSession):

@@ -17,11 +17,15 @@ from chargeline.sources.tables import Tables
 from chargeline.streaming import landed as landed_stream
 from chargeline.streaming import polls as poll_stream
 from frames import assert_same_rows
+from test_landed import body, connector, station, write_pages
 
 
 def split_table(src: str, order: list[str], parts: int) -> list[str]:
     """Write a stored table as ``parts`` Parquet files in ``order``, oldest modification time first."""
-    table = pq.read_table(src).sort_by([(c, "ascending") for c in order])
+    return split_rows(pq.read_table(src).sort_by([(c, "ascending") for c in order]), parts)
+
+
+def split_rows(table, parts: int) -> list[str]:
     folder = tempfile.mkdtemp(prefix="stream-src-")
     size = -(-table.num_rows // parts)
     paths = []
@@ -83,7 +87,7 @@ def test_stream_current_state_equals_batch(spark, sf001, poll_parts, tmp_path):
 
 
 def test_stream_observations_equal_batch(spark, sf001, tmp_path):
-    parts = split_table(os.path.join(sf001, "landed_responses.parquet"), ["attempted_at", "page"], 5)
+    parts = split_table(os.path.join(sf001, "landed_responses.parquet"), ["page", "response_id"], 5)
     source = staged(parts, 3)
     out = str(tmp_path / "observations")
     landed_stream.stream_observations(spark, source, out)
@@ -93,6 +97,22 @@ def test_stream_observations_equal_batch(spark, sf001, tmp_path):
     assert_same_rows(got.toPandas(), want.toPandas(), ["network", "observed_at", "connector_id"])
 
 
+def test_pages_of_one_poll_may_arrive_in_different_batches(spark, tmp_path):
+    # Made-up pages: the second pages come in a later file; one of them is bad, so its poll must vanish again.
+    pages = [(0, 0, True, body([station("S1", [connector("A", 6)])])), (60, 0, True, body([station("S1", [connector("A", 1)])])),
+             (0, 1, True, "{broken"), (60, 1, True, body([station("S2", [connector("B", 2)])]))]
+    data = write_pages(pages)
+    parts = split_rows(pq.read_table(os.path.join(data, "landed_responses.parquet")), 2)
+    source, out = staged(parts, 1), str(tmp_path / "observations")
+    early = landed_stream.stream_observations(spark, source, out)
+    assert {(r["connector_id"], r["status_code"]) for r in early.collect()} == {("A", "6"), ("A", "1")}
+    add_files(source, parts)
+    got = landed_stream.stream_observations(spark, source, out)
+    assert {(r["connector_id"], r["status_code"]) for r in got.collect()} == {("A", "1"), ("B", "2")}
+    want = landed_jobs.ingest_landed_responses(spark, data, out_dir=str(tmp_path / "batch"))
+    assert_same_rows(got.toPandas(), want.toPandas(), ["network", "observed_at", "connector_id"])
+
+
 def test_late_polls_are_not_applied(spark, sf001):
     t = Tables(spark, sf001)
     late = poll_ops.late_polls(t.collector_polls)
