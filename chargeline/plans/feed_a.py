@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeline.operators import current, gaps, history, midpoint, observations, polls, utilization
-from chargeline.session import use_utc
+from chargeline.plans.io import join_path, write_and_read
+from chargeline.session import new_output_dir, use_utc
 from chargeline.sources.tables import Tables
 
 
@@ -29,8 +30,8 @@ class FeedA:
         ``station_ids`` / ``connector_ids`` restrict the snapshots to those entities.
 
         The poll timeline always covers every poll, so the histories of the chosen
-        entities are exactly their rows of the full history, while the snapshot
-        scans read only their rows (the id filter reaches the Parquet reader).
+        entities are exactly their rows of the full history, while later steps hold
+        only their rows.
         """
         self.spark = use_utc(spark)
         self.tables = Tables(spark, data_dir)
@@ -41,17 +42,15 @@ class FeedA:
         self._materialized: dict[str, DataFrame] = {}
 
     def materialize(self, *names: str) -> None:
-        """Cut the lineage of the named stages with a reliable checkpoint in the shared folder.
+        """Store the named stages as Parquet in the shared folder, so that each reader takes only its columns.
 
-        Name stages upstream first: a stage built after its inputs were
-        checkpointed reads them instead of recomputing them.
+        Name stages upstream first: a stage built after its inputs were stored
+        reads them instead of recomputing them.
         """
-        from chargeline.session import shared_dir
-
-        shared_dir(self.spark)
+        folder = new_output_dir(self.spark, "stages")
         for name in names:
             if name not in self._materialized:
-                self._materialized[name] = getattr(self, name).checkpoint(eager=True)
+                self._materialized[name] = write_and_read(getattr(self, name), join_path(folder, name))
                 self.__dict__[name] = self._materialized[name]
 
     @cached_property
@@ -70,7 +69,9 @@ class FeedA:
     def connector_snapshots(self) -> DataFrame:
         rows = self.tables.connector_snapshots
         if self.station_ids is not None:
-            rows = rows.filter(F.col("station_id").isin(self.station_ids))
+            # A poll may repeat a connector under another station, so all rows of the connectors count.
+            theirs = rows.filter(F.col("station_id").isin(self.station_ids)).select("network", "connector_id").distinct()
+            rows = rows.join(theirs, ["network", "connector_id"], "left_semi")
         if self.connector_ids is not None:
             rows = rows.filter(F.col("connector_id").isin(self.connector_ids))
         return rows

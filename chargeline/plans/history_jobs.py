@@ -32,20 +32,12 @@ def clean_connector_observations(spark: SparkSession, data_dir: str, out_dir: st
 
 
 def build_connector_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Connector status intervals; closed ones are stored by network and end date, open ones apart."""
+    """Connector status intervals, stored by whether they are open, by network and by end date."""
     a = FeedA(spark, data_dir)
     out_dir = out_dir or new_output_dir(spark, "connector_intervals")
-    intervals = a.connector_intervals.cache()
-    closed = intervals.filter(F.col("ended_at").isNotNull()).withColumn("end_date", F.to_date("ended_at"))
-    write_parquet(closed, join_path(out_dir, "closed"), ["network", "end_date"])
-    write_parquet(intervals.filter(F.col("ended_at").isNull()), join_path(out_dir, "open"))
-    intervals.unpersist()
-    cols = history.CONNECTOR_INTERVAL_COLUMNS
-    return (
-        spark.read.parquet(join_path(out_dir, "closed"))
-        .select(*cols)
-        .unionByName(spark.read.parquet(join_path(out_dir, "open")).select(*cols))
-    )
+    placed = a.connector_intervals.withColumns({"is_open": F.col("ended_at").isNull(), "end_date": F.to_date("ended_at")})
+    stored = write_and_read(placed, join_path(out_dir, "connector_intervals"), ["is_open", "network", "end_date"])
+    return stored.select(*history.CONNECTOR_INTERVAL_COLUMNS)
 
 
 def extend_connector_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Write a new Parquet table.
+
+    Rows are first gathered by the partition columns, large partitions being split
+    over tasks, so that the number of files follows the size of the table.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
