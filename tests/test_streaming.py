@@ -6,16 +6,16 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from chargeline.operators import polls as poll_ops
-from chargeline.plans import landed_jobs
+from chargeline.plans import landed_jobs, stream_jobs
 from chargeline.plans.feed_a import FeedA
-from chargeline.operators.history import build_connector_history
+from chargeline.operators.history import build_connector_history, build_station_history
 from chargeline.operators.current import current_connectors
 from chargeline.operators.observations import clean_connector_observations
 from chargeline.sources.tables import Tables
 from chargeline.streaming import landed as landed_stream
-from chargeline.streaming import polls as poll_stream
 from frames import assert_same_rows
 from test_landed import body, connector, station, write_pages
 
@@ -54,8 +54,11 @@ def add_files(folder: str, paths: list[str]) -> None:
 
 
 @pytest.fixture(scope="module")
-def poll_parts(sf001):
-    return split_table(os.path.join(sf001, "collector_polls.parquet"), ["landed_at", "attempt_id"], 4)
+def parts(sf001):
+    """Polls in landed order; snapshots in an order of their own, so that many land before or after their poll."""
+    orders = {"collector_polls": ["landed_at", "attempt_id"], "station_snapshots": ["station_id", "attempt_id"],
+              "connector_snapshots": ["item_pos", "attempt_id"]}
+    return {t: split_table(os.path.join(sf001, f"{t}.parquet"), order, 3) for t, order in orders.items()}
 
 
 def non_late_polls(spark, data_dir):
@@ -64,23 +67,31 @@ def non_late_polls(spark, data_dir):
     return t, t.collector_polls.join(late, "attempt_id", "left_anti")
 
 
-def test_stream_intervals_equal_batch_after_restart(spark, sf001, poll_parts, tmp_path):
-    source = staged(poll_parts, 2)
+def test_stream_intervals_equal_batch_after_restart(spark, sf001, parts, tmp_path):
+    sources = {t: staged(paths, 2) for t, paths in parts.items()}
     out = str(tmp_path / "intervals")
-    poll_stream.stream_intervals(spark, sf001, source, out)
-    add_files(source, poll_parts)
-    got = poll_stream.stream_intervals(spark, sf001, source, out)
+    stream_jobs.stream_intervals(spark, sf001, out, sources, max_files_per_trigger=1)
+    for t, folder in sources.items():
+        add_files(folder, parts[t])
+    got = stream_jobs.stream_intervals(spark, sf001, out, sources, max_files_per_trigger=1)
     t, kept = non_late_polls(spark, sf001)
     want = build_connector_history(t.connector_snapshots, kept)
-    cols = ["network", "connector_id", "started_at", "status_code", "status", "last_confirmed_at", "ended_at",
-            "metadata_basis", "battery_at_start", "battery_at_end"]
-    assert_same_rows(got.select(*cols).toPandas(), want.select(*cols).toPandas(),
-                     ["network", "connector_id", "started_at"])
-
-
-def test_stream_current_state_equals_batch(spark, sf001, poll_parts, tmp_path):
-    source = staged(poll_parts, len(poll_parts))
-    got = poll_stream.stream_current_state(spark, sf001, source, str(tmp_path / "current"))
+    assert_same_rows(got.toPandas(), want.select(*got.columns).toPandas(), ["network", "connector_id", "started_at"])
+
+    stored = os.path.dirname(os.path.dirname(got.inputFiles()[0].removeprefix("file://")))
+    intervals, audit = (spark.read.parquet(os.path.join(stored, name)) for name in ("connector_intervals", "collector_gaps"))
+    keys = ["network", "connector_id", "started_at"]
+    columns = [*keys, "station_id", "power_kw", "price", "battery_at_start", "battery_at_end"]
+    assert_same_rows(intervals.select(*columns).toPandas(), want.select(*columns).toPandas(), keys)
+    stations = build_station_history(t.station_snapshots, t.connector_snapshots, kept)
+    marked = stations.filter("status = 'unknown' AND last_confirmed_at = ended_at").groupBy("network", "started_at").count()
+    found = audit.filter("station_intervals_marked > 0").select("network", "started_at", F.col("station_intervals_marked").alias("count"))
+    assert_same_rows(found.toPandas(), marked.toPandas(), ["network", "started_at"])
+
+
+def test_stream_current_state_equals_batch(spark, sf001, parts, tmp_path):
+    sources = {t: staged(paths, 3) for t, paths in parts.items()}
+    got = stream_jobs.stream_current_state(spark, sf001, str(tmp_path / "current"), sources, max_files_per_trigger=1)
     t, kept = non_late_polls(spark, sf001)
     want = current_connectors(clean_connector_observations(t.connector_snapshots, kept))
     assert_same_rows(got.toPandas(), want.select(*got.columns).toPandas(), ["network", "connector_id"])
