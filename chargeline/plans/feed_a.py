@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeline.operators import current, gaps, history, midpoint, observations, polls, utilization
@@ -24,10 +24,12 @@ class FeedA:
     SHARED_STAGES = ("timeline", "state", "connector_obs", "station_obs", "connector_runs", "station_runs")
 
     def __init__(self, spark: SparkSession, data_dir: str, gap_seconds: int = polls.GAP_THRESHOLD_SECONDS,
-                 station_ids=None, connector_ids=None, until=None):
+                 station_ids=None, connector_ids=None, until=None, history_dir: str | None = None, since: Column | None = None):
         """``until`` leaves out every poll observed (failed ones: attempted) at or after that instant.
 
         ``station_ids`` / ``connector_ids`` restrict the snapshots to those entities.
+        ``history_dir`` is where an earlier build wrote its intervals; they are then read instead of being
+        built, and only those that are open or end on the day of ``since`` or later.
 
         The poll timeline always covers every poll, so the histories of the chosen
         entities are exactly their rows of the full history, while later steps hold
@@ -37,6 +39,7 @@ class FeedA:
         self.tables = Tables(spark, data_dir)
         self.gap_seconds = gap_seconds
         self.until = until
+        self.history_dir, self.since = history_dir, since
         self.station_ids = list(station_ids) if station_ids is not None else None
         self.connector_ids = list(connector_ids) if connector_ids is not None else None
         self._materialized: dict[str, DataFrame] = {}
@@ -53,6 +56,12 @@ class FeedA:
                 self._materialized[name] = write_and_read(getattr(self, name), join_path(folder, name))
                 self.__dict__[name] = self._materialized[name]
 
+    def _stored_intervals(self, name: str, columns: list[str]) -> DataFrame:
+        rows = self.spark.read.parquet(join_path(self.history_dir, name))
+        if self.since is not None:
+            rows = rows.filter(F.col("is_open") | (F.col("end_date") >= F.to_date(self.since)))
+        return rows.select(*columns)
+
     @cached_property
     def polls(self) -> DataFrame:
         rows = self.tables.collector_polls
@@ -105,10 +114,14 @@ class FeedA:
 
     @cached_property
     def connector_intervals(self) -> DataFrame:
+        if self.history_dir:
+            return self._stored_intervals("connector_intervals", history.CONNECTOR_INTERVAL_COLUMNS)
         return history.connector_intervals_from_runs(self.connector_runs)
 
     @cached_property
     def station_intervals(self) -> DataFrame:
+        if self.history_dir:
+            return self._stored_intervals("station_intervals", history.STATION_INTERVAL_COLUMNS)
         return history.station_intervals_from_runs(self.station_runs)
 
     @cached_property

@@ -31,13 +31,16 @@ def clean_connector_observations(spark: SparkSession, data_dir: str, out_dir: st
     return spark.read.parquet(join_path(out_dir, "clean")).select(*columns)
 
 
+def _store_intervals(intervals: DataFrame, path: str) -> DataFrame:
+    """Store intervals by whether they are open, by network and by end date, so that readers can skip old ones."""
+    placed = intervals.withColumns({"is_open": F.col("ended_at").isNull(), "end_date": F.to_date("ended_at")})
+    return write_and_read(placed, path, ["is_open", "network", "end_date"]).select(*intervals.columns)
+
+
 def build_connector_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Connector status intervals, stored by whether they are open, by network and by end date."""
-    a = FeedA(spark, data_dir)
+    """Connector status intervals, also written to ``out_dir``, from where the history lookups can read them."""
     out_dir = out_dir or new_output_dir(spark, "connector_intervals")
-    placed = a.connector_intervals.withColumns({"is_open": F.col("ended_at").isNull(), "end_date": F.to_date("ended_at")})
-    stored = write_and_read(placed, join_path(out_dir, "connector_intervals"), ["is_open", "network", "end_date"])
-    return stored.select(*history.CONNECTOR_INTERVAL_COLUMNS)
+    return _store_intervals(FeedA(spark, data_dir).connector_intervals, join_path(out_dir, "connector_intervals"))
 
 
 def extend_connector_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,10 +62,9 @@ def extend_connector_history(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def build_station_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Station status intervals, stored by network."""
-    a = FeedA(spark, data_dir)
+    """Station status intervals, also written to ``out_dir``, from where the history lookups can read them."""
     out_dir = out_dir or new_output_dir(spark, "station_intervals")
-    return write_and_read(a.station_intervals, join_path(out_dir, "station_intervals"), ["network"])
+    return _store_intervals(FeedA(spark, data_dir).station_intervals, join_path(out_dir, "station_intervals"))
 
 
 def detect_collector_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -59,14 +59,16 @@ def station_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_history(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, hours: float = 24,
-                    ids: Sequence[str] | None = None) -> DataFrame:
-    a = FeedA(spark, data_dir, station_ids=ids)
+                    ids: Sequence[str] | None = None, history_dir: str | None = None) -> DataFrame:
+    """Recent intervals of the chosen stations; with the ``history_dir`` of an earlier build no snapshot is read."""
+    a = FeedA(spark, data_dir, station_ids=ids, history_dir=history_dir, since=lookups.lookback_start(as_of, hours))
     return lookups.station_history(a.station_intervals, a.state, as_of, hours, ids)
 
 
 def connector_history(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, hours: float = 24,
-                      ids: Sequence[str] | None = None) -> DataFrame:
-    a = FeedA(spark, data_dir, connector_ids=ids)
+                      ids: Sequence[str] | None = None, history_dir: str | None = None) -> DataFrame:
+    """Recent intervals of the chosen connectors; with the ``history_dir`` of an earlier build no snapshot is read."""
+    a = FeedA(spark, data_dir, connector_ids=ids, history_dir=history_dir, since=lookups.lookback_start(as_of, hours))
     return lookups.connector_history(a.connector_intervals, a.state, as_of, hours, ids)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +12,7 @@ from chargeline.operators.history import STATION_INTERVAL_COLUMNS
 from chargeline.plans.feed_a import FeedA
 from chargeline.plans.io import join_path, write_and_read, write_parquet
 from chargeline.plans.lookup_jobs import DEFAULT_AS_OF
-from chargeline.session import new_output_dir, use_utc
+from chargeline.session import new_output_dir, shared_dir, use_utc
 from chargeline.sources.tables import Tables
 
 
@@ -33,6 +35,11 @@ def overlapping_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.overlapping_intervals(FeedA(spark, data_dir).connector_intervals)
 
 
+def _audit_of(spark: SparkSession, data_dir: str) -> str:
+    """Where the repairs of one data folder are recorded, the same for every run."""
+    return join_path(shared_dir(spark), "outage_audits", uuid.uuid5(uuid.NAMESPACE_URL, data_dir).hex)
+
+
 def _existing_audit(spark: SparkSession, audit_path: str | None) -> DataFrame | None:
     if not audit_path:
         return None
@@ -73,7 +80,11 @@ class Repair:
 
 def repair_outages(spark: SparkSession, data_dir: str, out_dir: str | None = None, audit_path: str | None = None,
                    repaired_at: str = DEFAULT_AS_OF) -> DataFrame:
-    """Apply valid, not yet recorded outages to both histories; write them, the verification and the audit."""
+    """Apply valid outages to both histories; write them, their verification and the audit of those not yet recorded.
+
+    The audit is kept for the data folder, unless ``audit_path`` names another place.
+    """
+    audit_path = audit_path or _audit_of(spark, data_dir)
     out_dir = out_dir or new_output_dir(spark, "outage_repair")
     r = Repair(spark, data_dir, audit_path)
     write_parquet(r.violations, join_path(out_dir, "rejections"))
@@ -83,7 +94,7 @@ def repair_outages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     write_parquet(repair.verify_repair(r.a.connector_intervals, connectors, r.valid),
                   join_path(out_dir, "verification"))
     audit = repair.audit_rows(r.rows, r.unrecorded, repaired_at)
-    audit.write.mode("append").parquet(audit_path or join_path(out_dir, "audit"))
+    audit.write.mode("append").parquet(audit_path)
     return spark.read.parquet(join_path(out_dir, "connector_intervals")).select(*repair.REPAIRED_COLUMNS)
 
 

@@ -1,9 +1,12 @@
 """Hand-worked scenarios of one station with one DC connector (120 kW, price 100)."""
 
+import os
+
 import pytest
 
 from chargeline.plans import lookup_jobs, map_jobs, repair_jobs
 from chargeline.plans.feed_a import FeedA
+from chargeline.session import shared_dir
 from scenarios import at, write_script
 
 HOUR = 3600.0
@@ -137,9 +140,7 @@ def test_outage_repair_splits_and_refuses_a_second_application(spark, tmp_path):
     script = [(s, "1") for s in range(0, 901, 30)] + [(930, "6")]
     d = write_script(script, outages=[("g1", 100, 500, "planned maintenance")])
     assert repair_jobs.validate_outages(spark, d).count() == 0
-    audit = str(tmp_path / "audit")
-    repaired = rows(repair_jobs.repair_outages(spark, d, out_dir=str(tmp_path / "r1"), audit_path=audit),
-                    "started_at")
+    repaired = rows(repair_jobs.repair_outages(spark, d, out_dir=str(tmp_path / "r1")), "started_at")
     spans = [(r["started_at"], r["last_confirmed_at"], r["ended_at"], r["status"]) for r in repaired]
     assert spans[:3] == [
         (naive(0), naive(100), naive(100), "available"),
@@ -148,9 +149,9 @@ def test_outage_repair_splits_and_refuses_a_second_application(spark, tmp_path):
     ]
     assert repaired[1]["metadata_basis"] == "manual_collector_gap"
     assert repaired[1]["status_description"] == "planned maintenance"
-    again = rows(repair_jobs.repair_outages(spark, d, out_dir=str(tmp_path / "r2"), audit_path=audit), "started_at")
+    again = rows(repair_jobs.repair_outages(spark, d, out_dir=str(tmp_path / "r2")), "started_at")
     assert again == repaired
-    assert spark.read.parquet(audit).count() == 1
+    assert spark.read.parquet(os.path.join(shared_dir(spark), "outage_audits", "*")).filter("gap_id = 'g1'").count() == 1
 
 
 def test_two_outages_in_one_interval_and_overlap_rejection(spark, tmp_path):
