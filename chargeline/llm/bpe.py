@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargeline.llm.tables import filled_id, with_null_ids
 from chargeline.llm.tokens import SPLIT, ranks
 
 #: Distinct words a worker remembers before it starts afresh.
@@ -163,7 +164,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
                 ids = [b"".join(map(known.__getitem__, w)) for w in words]
                 yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": ids})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, ids binary")
+    return with_null_ids(docs.select(filled_id("doc_id"), "text").mapInPandas(run, "doc_id long, ids binary"), "doc_id")
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargeline.llm.tables import filled_id, with_null_ids
 from chargeline.llm.words import HashIndex, chunks, hash_of
 
 #: License names, reported wherever their words stand one after the other.
@@ -116,7 +117,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
                 found += rows
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": np.concatenate(counts) if counts else [], "matches": found})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(scan, f"doc_id long, {MATCHES}")
+    return with_null_ids(docs.select(filled_id("doc_id"), "text").mapInPandas(scan, f"doc_id long, {MATCHES}"), "doc_id")
 
 
 def license_report(docs: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeline.llm.tables import stored
+from chargeline.llm.tables import filled_id, stored, with_null_ids
 
 #: A style node or text is only judged on hosts with so many different pages.
 LEAST_PAGES = 5
@@ -156,9 +156,10 @@ def page_blocks(pages: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"page_id": part["page_id"], "url": part["url"], "host": part["host"], "blocks": found})
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1))
-    return pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), "html").mapInPandas(
+    found = pages.select(filled_id("page_id"), "url", host.alias("host"), "html").mapInPandas(
         parse, f"page_id long, url string, host string, blocks {BLOCKS}"
     )
+    return with_null_ids(found, "page_id")
 
 
 def site_boilerplate(blocks: DataFrame) -> DataFrame:

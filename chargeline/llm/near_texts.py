@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeline.llm.components import LocalSets, connected_components
-from chargeline.llm.tables import stored
+from chargeline.llm.tables import filled_id, stored, with_null_ids
 from chargeline.llm.words import Words, chunks, mixed, shingles
 
 SIMILARITY = 0.8
@@ -109,8 +109,8 @@ def band_keys(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                         keys[d] = row
                 yield pd.DataFrame({"doc_id": ids[a:b], "digest": digests[a:b], "bands": keys})
 
-    texts = docs.select("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("digest"), "text")
-    return texts.mapInPandas(draw, "doc_id long, digest string, bands array<long>")
+    texts = docs.select(filled_id("doc_id"), F.md5(F.coalesce("text", F.lit(""))).alias("digest"), "text")
+    return with_null_ids(texts.mapInPandas(draw, "doc_id long, digest string, bands array<long>"), "doc_id")
 
 
 def _linked(texts: list[str], groups: np.ndarray, weights: np.ndarray, similarity: float) -> np.ndarray:
@@ -188,8 +188,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     """Per document: doc_id, class_id (the smallest doc_id of its near-duplicates) and kept (it is that one).
 
     Equal texts are always in one class, also empty ones; null counts as empty.
-    Texts of fewer than five words are one shingle. ``doc_id`` must be unique
-    and not null.
+    Texts of fewer than five words are one shingle. ``doc_id`` should be
+    unique. Rows that repeat one or have none go by the smallest id among all rows
+    of the same text; if there is none, their class is null.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     weights = word_weights(docs)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chargeline.llm.tables import stored
+from chargeline.llm.tables import filled_id, stored, with_null_ids
 from chargeline.llm.tokens import fast_encoder
 
 CAPACITY = 2048
@@ -61,7 +61,7 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) ->
                     rows += [(doc_id, k, a, b - a, raw[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(edges, edges[1:], strict=False))]
                 yield pd.DataFrame(rows, columns=PIECES.names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, PIECES)
+    return with_null_ids(docs.select(filled_id("doc_id"), "text").mapInPandas(cut, PIECES), "doc_id")
 
 
 @lru_cache(maxsize=4)
