@@ -2,7 +2,7 @@
 
 Every page becomes a list of text blocks with the style path of the element that
 holds them. Elements that say what they are (navigation, footers, forms,
-adverts, comments, scripts) are left out at once. The pages of a host are then
+adverts, comments, scripts) are left out, unless they hold the page's article. The pages of a host are then
 merged: entropy over the pages tells how much the presentation and the content
 of each style node vary, and branches that look and read the same everywhere
 are removed from every page.
@@ -34,6 +34,7 @@ BLOCKS = "array<struct<path: string, text: string, main: boolean>>"
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_BESIDE = re.compile(r"(?:has|no|with|without)[-_]", re.IGNORECASE)
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -51,6 +52,16 @@ BOILERPLATE_NAMES = frozenset(
     "subscription signup login popup modal overlay share sharing social related recommended recommendations comment comments "
     "disqus respond replies widget toolbar pagination pager copyright disclaimer search hidden".split()
 )
+#: Names of parts that hold readers' comments or teasers; an <article> in them is hardly the page's own.
+OTHERS_NAMES = frozenset("comment comments disqus respond replies related recommended recommendations".split())
+#: Words that add nothing to such a name.
+PART_WORDS = frozenset(
+    "area articles bar block body bottom box buttons container content form group icons inner item items left links list media "
+    "outer posts right section slot stories thread title top unit wrap wrapper".split()
+)
+#: A form around one of these is the page itself.
+PAGE_PART_IDS = frozenset("header footer nav navigation menu sidebar content main".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search alert alertdialog dialog form menu menubar toolbar".split())
 
 
@@ -58,41 +69,70 @@ def _attributes(text: str) -> dict[str, str]:
     return {m[1].lower(): html.unescape(m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(text)}
 
 
+def _words(name: str) -> set[str]:
+    return {n.lower() for n in _NAME.findall(name)}
+
+
+def _only(name: str, known: frozenset[str]) -> bool:
+    """Whether a class or id says nothing but one of the ``known`` names."""
+    words = {w for w in _words(name) if not w.isdigit()}
+    return not known.isdisjoint(words) and words <= known | PART_WORDS
+
+
 def _boilerplate(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    if tag in ("html", "body", "main", "article"):
+    if tag in ("html", "body"):
         return False
     if tag in BOILERPLATE_TAGS or tag == "header" and not in_article or "hidden" in attributes:
         return True
     if attributes.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", attributes.get("style", "")):
         return True
-    names = {n.lower() for n in _NAME.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")}
+    # "has-sidebar" tells what else is on the page, not what the element is.
+    names = _words(" ".join(c for c in attributes.get("class", "").split() if not _BESIDE.match(c)))
+    own = attributes.get("id", "")
+    # Ids of headings, and most ids within an article, are link targets made from a title.
+    if tag not in HEADINGS and (not in_article or _only(own, BOILERPLATE_NAMES if tag == "div" else OTHERS_NAMES)):
+        names |= _words(own)
     if "header" in names and not in_article:
         return True
     return attributes.get("role") in BOILERPLATE_ROLES or not BOILERPLATE_NAMES.isdisjoint(names)
 
 
+def _for_others(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether articles in this element are comments or teasers, as far as its name tells."""
+    names = [*attributes.get("class", "").split(), attributes.get("id", "")]
+    return tag in ("nav", "aside", "footer") or any(_only(n, OTHERS_NAMES) for n in names)
+
+
 def text_blocks(page: str) -> list[tuple[str, str, bool]]:
     """(style path, text, inside the article) of the page's text blocks in order, without declared boilerplate.
 
-    White space inside a block, line breaks included, becomes one space.
+    No element around the page's article counts as boilerplate, whatever it is
+    called. An <article> among comments or teasers is only taken for the page's
+    own if there is no other. White space inside a block, line breaks included,
+    becomes one space.
     """
-    blocks: list[tuple[str, str, bool]] = []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, left out, in article
-    pieces: list[str] = []
-    holder, at = stack[0], 0
+    # An element left out has a number; texts keep the numbers of all such elements around them until the page is read.
+    found: list[tuple[tuple, list[tuple[str, tuple[int, ...]]]]] = []
+    stack: list[tuple[str, str, tuple[int, ...], bool]] = [("", "", (), False)]  # tag, path, left out by, in article
+    pieces: list[tuple[str, tuple[int, ...]]] = []
+    holder, at, count = stack[0], 0, 0
+    taken_back: set[int] = set()
+    for_others: set[int] = set()
+    forms: set[int] = set()
+    articles: list[tuple[int, ...]] = []
 
     def flush() -> None:
-        text = " ".join("".join(pieces).split())
-        if text:
-            blocks.append((holder[1], text, holder[3]))
-        pieces.clear()
+        nonlocal pieces
+        if pieces:
+            found.append((holder, pieces))
+            pieces = []
 
     def add(text: str) -> None:
         nonlocal holder
-        if text and not stack[-1][2]:
+        if text:
             if not pieces:
                 holder = next((e for e in reversed(stack) if e[0] not in INLINE), stack[0])
-            pieces.append(html.unescape(text) if "&" in text else text)
+            pieces.append((text, stack[-1][2]))
 
     def close(tags: set[str]) -> None:
         """End the innermost open element of these, unless a container lies between."""
@@ -133,15 +173,40 @@ def text_blocks(page: str) -> list[tuple[str, str, bool]]:
             continue
         _, path, out, article = stack[-1]
         attributes = _attributes(m[3]) if m[3] else {}
-        article = article or tag in ("article", "main") or attributes.get("itemprop") == "articleBody" or attributes.get("role") == "main"
-        out = out or _boilerplate(tag, attributes, article)
+        body = tag == "main" or attributes.get("itemprop") == "articleBody" or attributes.get("role") == "main"
+        article = article or body or tag == "article"
+        if body:
+            taken_back.update(out)
+        if body or tag == "article":
+            taken_back.update(n for n in out if n not in for_others)
+            articles.append(out)
+        else:
+            if out and (tag in ("nav", "aside") or attributes.get("id", "").lower() in PAGE_PART_IDS):
+                taken_back.update(forms.intersection(out))
+            if _boilerplate(tag, attributes, article):
+                if tag in INLINE:
+                    add(" ")
+                count += 1
+                out = (*out, count)
+                if tag == "form":
+                    forms.add(count)
+                elif _for_others(tag, attributes):
+                    for_others.add(count)
         if tag not in INLINE:
             path = f"{path}>{tag}" + "".join(f".{c}" for c in sorted(attributes.get("class", "").split()))
-        elif out and not stack[-1][2]:
-            add(" ")
         stack.append((tag, path, out, article))
     add(page[at:])
     flush()
+
+    around = [set(out) - taken_back for out in articles]
+    if around and all(around):
+        taken_back.update(*(a for a in around if len(a) == min(map(len, around))))
+    blocks = []
+    for (_, path, _, article), parts in found:
+        text = "".join(t for t, out in parts if taken_back.issuperset(out))
+        text = " ".join((html.unescape(text) if "&" in text else text).split())
+        if text:
+            blocks.append((path, text, article))
     return blocks
 
 

@@ -123,6 +123,22 @@ def test_main_text_drops_boilerplate_and_keeps_the_article():
     assert main_text.text_blocks("") == [] and main_text.text_blocks("<p") != [("", "", False)]
 
 
+@pytest.mark.parametrize(("page", "kept"), [
+    ('<div class="content has-sidebar"><p>Lead</p><article><p>Story</p></article><div class="sidebar">Side</div></div>', ["Lead", "Story"]),
+    ('<div class="content has-sidebar"><p>Story</p></div>', ["Story"]),
+    ('<main><div class="layout sidebar-right"><article>Story</article></div></main>', ["Story"]),
+    ('<div class="banner"><div class="share" itemprop="articleBody">Story</div></div>', ["Story"]),
+    ('<form><nav>Menu</nav><article>Story</article></form>', ["Story"]),
+    ('<form><div id="menu">Menu</div><p>Story</p></form><form>Search</form>', ["Story"]),
+    ('<aside><article>Story</article></aside>', ["Story"]),
+    ('<article><h2 id="related-work">Related work</h2><section id="social-impact">Impact</section></article>', ["Related work", "Impact"]),
+    ('<article>Story</article><div id="comments"><article>First!</article></div><aside><article>Teaser</article></aside>', ["Story"]),
+    ('<article>Story<section id="comments">First!</section><div id="share-buttons">Share</div></article>', ["Story"]),
+])
+def test_no_name_around_the_article_leaves_it_out(page, kept):
+    assert [b[1] for b in main_text.text_blocks(page)] == kept
+
+
 def test_site_template_goes_where_nothing_names_it(spark):
     page = lambda i: f"<div class=x1><p>Same words on all pages</p></div><div class=x2><p>Story {i} tells {i * 7}</p></div>"
     rows = [(i, f"http://site.example/{i}", page(i)) for i in range(12)] + [(50, "http://other.example/", page(1)), (51, None, None)]
