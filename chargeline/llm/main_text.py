@@ -5,7 +5,7 @@ holds them. Elements that say what they are (navigation, footers, forms,
 adverts, comments, scripts) are left out, unless they hold the page's article. The pages of a host are then
 merged: entropy over the pages tells how much the presentation and the content
 of each style node vary, and branches that look and read the same everywhere
-are removed from every page.
+are removed from every page. What a page declares as its article stays whole.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from chargeline.llm.tables import filled_id, stored, with_null_ids
 
 #: A style node or text is only judged on hosts with so many different pages.
 LEAST_PAGES = 5
-#: Nodes of less importance (0 to 1) go, if they occur on this share of a host's pages.
+#: Nodes outside the declared article of less importance (0 to 1) go, if they occur on this share of a host's pages.
 LEAST_IMPORTANCE = 0.2
 LEAST_SHARE = 0.25
 #: Weight of content against presentation in a node's importance.
@@ -272,7 +272,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
     # Stored, so that its size is known when the pages are joined to it: while it is small, they need not move.
     template = stored(site_boilerplate(blocks), "site-templates")
     among = lambda value, name: F.array_contains(F.coalesce(name, F.array().cast("array<bigint>")), F.xxhash64(value))
-    kept = F.filter("blocks", lambda b: ~among(b["path"], "paths") & (b["main"] | ~among(b["text"], "texts")))
+    kept = F.filter("blocks", lambda b: b["main"] | ~among(b["path"], "paths") & ~among(b["text"], "texts"))
     found = blocks.join(template, "host", "left").withColumn("kept", kept)
     rest = F.when(F.size("kept") > 0, F.col("kept")).otherwise(F.col("blocks"))
     return found.select("page_id", "url", F.array_join(F.transform(rest, lambda b: b["text"]), "\n\n").alias("text")).withColumn(

@@ -146,6 +146,13 @@ def test_site_template_goes_where_nothing_names_it(spark):
     assert found[3] == "Story 3 tells 21" and found[50] == "Same words on all pages\n\nStory 1 tells 7" and found[51] == ""
 
 
+def test_headings_that_all_articles_share_stay(spark):
+    page = lambda i: f"<p>Same words on all pages</p><article><h1>Daily report</h1><h2>Method</h2><p>Story {i}</p></article>"
+    rows = [(i, f"http://site.example/{i}", page(i)) for i in range(12)]
+    found = main_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["text"] for r in found} == {f"Daily report\n\nMethod\n\nStory {i}" for i in range(12)}
+
+
 def test_fingerprints_follow_the_next_document(spark):
     texts = [invented(40 + i, i) for i in range(30)] + ODD_TEXTS
     rows = {r["doc_id"]: r for r in fingerprints.edited_fingerprints(docs(spark, texts, first=1010)).collect()}
