@@ -100,6 +100,29 @@ def test_template_gaps_and_optional_words():
     assert match("we grant use freely") is None and match("we grant you use of freely") is None
 
 
+@pytest.mark.parametrize("label", licenses.TEXTS)
+def test_whole_license_text_must_stand(label):
+    template = dict(licenses.license_texts())[label]
+    text = re.sub(r"<<any \d+-\d+>>", "Some Holder", re.sub(r"<</?optional>>", "", template)).replace("|DISCLAIM", "")
+    automaton = licenses.compile_template(label, template)
+    words = lambda t: words_of([t]).hashes()
+    match = lambda h: automaton.match(h, 0, len(h))
+    whole = words(text)
+    assert match(whole) == len(whole) and match(words(re.sub(r'"([^"]*)"', "“\\1”", text).replace("'", "’"))) is not None
+    fixed = [k for k, m in enumerate(re.findall(r"[^\W_]+", text)) if m.lower() in ("warranties", "warranty", "conditions", "software", "license")]
+    for k in (fixed[len(fixed) // 2], fixed[-1]):
+        changed = whole.copy()
+        changed[k] = words("altered")[0]
+        assert match(changed) is None
+    assert match(whole[:-1]) is None and match(whole[:40]) is None
+
+
+def test_license_report_names_whole_texts_only(spark):
+    text = re.sub(r"<<any \d+-\d+>>", "the holders", dict(licenses.license_texts())["mit-text"]).replace("<<optional>>(including the next paragraph)<</optional>>", "")
+    rows = licenses.license_report(docs(spark, [text, text.replace("WITHOUT WARRANTY", "WITH WARRANTY"), text[:300]])).orderBy("doc_id").collect()
+    assert [(r["labels"], r["score"]) for r in rows] == [("mit-text", 1.0), ("", 0.0), ("", 0.0)]
+
+
 def test_archive_shares_payloads_and_rebuilds_records(spark):
     big, small = "é" * 600, "x" * 999
     pages = [(1, "http://a/1", big), (2, "http://a/2", big), (3, None, small), (4, "u", small), (5, "u", None), (6, "u", ""), (7, "u", big)]
