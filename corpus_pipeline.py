@@ -30,9 +30,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-duplicates. Rows without a doc_id go."""
-    kept = near_texts.near_duplicates(docs).where(F.col("kept")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one row of each group of near-duplicates: the one with the smallest doc_id, or any if none has one.
+
+    Rows are told apart by a stored number of their own, so ids may be missing or repeated.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    classes = near_texts.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    members = rows.select("_row", "doc_id").join(classes.select(F.col("doc_id").alias("_row"), "class_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = members.groupBy("class_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

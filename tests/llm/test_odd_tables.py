@@ -46,6 +46,14 @@ def test_near_duplicates_of_odd_rows(odd_docs):
     assert len(rows) == len(TEXTS)
 
 
+def test_one_row_of_each_text_stays_whatever_its_id(spark):
+    same = "a text that is kept once however often it comes"
+    rows = [(None, "clean words without any id"), (None, "more clean words of another kind"), (None, same), (9, same), (7, same), (7, same), (7, "other words under a repeated id")]
+    docs = with_clashes(spark.createDataFrame(rows, "doc_id long, text string"))
+    left = corpus_pipeline.keep_one_of_each(spark, docs, "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([rows[0], rows[1], rows[4], rows[6]], key=str)
+
+
 def test_pages_and_vectors_with_odd_rows(spark):
     pages = [(None, None, None), (None, "u", "<p>a</p>"), (3, None, "<p>b</p>"), (3, None, "<p>b</p>"), (2**60 + 1, "u", "c" * 2000)]
     pages = with_clashes(spark.createDataFrame(pages, "page_id long, url string, html string"))
