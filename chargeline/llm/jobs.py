@@ -4,7 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargeline.llm import bpe, fingerprints, licenses, main_text, near_texts, near_vectors, packing, quality, toxicity, warc
+from chargeline.llm import (
+    bpe,
+    fingerprints,
+    licenses,
+    main_text,
+    mixing,
+    near_texts,
+    near_vectors,
+    packing,
+    quality,
+    source_divergence,
+    toxicity,
+    warc,
+)
 from chargeline.llm.tables import read_table
 from chargeline.llm.tokens import default_ranks_path
 
@@ -57,3 +70,13 @@ def deduplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, and how alike they are."""
     return fingerprints.edited_fingerprints(read_table(spark, data_dir, "documents"))
+
+
+def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that each prefers."""
+    return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words to take from every document so that the sources meet their target weights."""
+    return mixing.mixed_sources(read_table(spark, data_dir, "documents"))

@@ -85,16 +85,22 @@ def words_of(texts: list[str]) -> Words:
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets), sums)
 
 
-def chunks(texts: list[str | None]) -> Iterator[tuple[int, int, Words]]:
-    """Cut a list of texts into slices of bounded size: (first, end, words)."""
+def slices(texts: list[str | None]) -> Iterator[tuple[int, int]]:
+    """Cut a list of texts into slices (first, end) of bounded size; a longer text is a slice of its own or ends one."""
     first, size = 0, 0
     for i, t in enumerate(texts):
         size += len(t or "")
         if size >= CHUNK_BYTES or i + 1 - first >= MAX_DOCS or i + 1 == len(texts):
-            yield first, i + 1, words_of([x or "" for x in texts[first : i + 1]])
+            yield first, i + 1
             first, size = i + 1, 0
 
 
+def chunks(texts: list[str | None]) -> Iterator[tuple[int, int, Words]]:
+    """The words of a list of texts in slices of bounded size: (first, end, words)."""
+    for first, end in slices(texts):
+        yield first, end, words_of([x or "" for x in texts[first:end]])
+
+
 def hash_of(word: str, prefix: int | None = None) -> int:
     """The hash that ``Words.hashes`` gives a single word."""
     return int(words_of([word]).hashes(prefix)[0])
