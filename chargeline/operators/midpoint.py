@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeline.functions.mathcols import round_to
@@ -19,6 +19,12 @@ from chargeline.functions.timecols import hours_between, micros, midpoint
 from chargeline.operators.neighbours import with_neighbour
 
 
+def estimated_start() -> Column:
+    """Halfway between the previous interval's confirmation, if there is one, and the first poll showing the status."""
+    previous, started = F.col("prev_confirmed_at"), F.col("started_at")
+    return F.when(previous.isNotNull(), midpoint(previous, started)).otherwise(started)
+
+
 def midpoint_history(
     intervals: DataFrame, keys: Sequence[str], state: DataFrame, carried: Sequence[str] = ()
 ) -> DataFrame:
@@ -32,20 +38,18 @@ def midpoint_history(
     """
     keys = list(keys)
     if "prev_confirmed_at" in intervals.columns:
-        prev = intervals.withColumn("_prev_exists", F.col("prev_confirmed_at").isNotNull()).withColumn(
-            "_prev_last_confirmed_at", F.col("prev_confirmed_at")
-        )
+        prev = intervals
     else:
         prev = with_neighbour(intervals, keys, "started_at", ["last_confirmed_at"], "previous", "_prev_")
+        prev = prev.withColumn("prev_confirmed_at", F.when(F.col("_prev_exists"), F.col("_prev_last_confirmed_at")))
     last_success = F.broadcast(state.select("network", F.col("last_success_at").alias("_L")))
     h = prev.join(last_success, "network", "left")
     S, C, E = F.col("started_at"), F.col("last_confirmed_at"), F.col("ended_at")
     L = F.coalesce(F.col("_L"), C)
     is_open = E.isNull()
     shown_confirmed = F.when(is_open, L).otherwise(C)
-    est_start = F.when(F.col("_prev_exists"), midpoint(F.col("_prev_last_confirmed_at"), S)).otherwise(S)
     est_end = F.when(is_open, L).otherwise(midpoint(C, E))
-    h = h.withColumn("estimated_started_at", est_start).withColumn("estimated_ended_at", est_end)
+    h = h.withColumn("estimated_started_at", estimated_start()).withColumn("estimated_ended_at", est_end)
     return h.select(
         "network",
         S.alias("first_observed_at"),

@@ -40,11 +40,10 @@ def charging_energy(connector_midpoints: DataFrame, keys: list[str], hours_col:
     )
 
 
-def station_analytics(
-    current_stations: DataFrame, station_midpoints: DataFrame, connector_midpoints: DataFrame
-) -> DataFrame:
+def station_hours(station_midpoints: DataFrame) -> DataFrame:
+    """Hours per status, busy events and observation bounds of each station."""
     status = _known_status(F.col("status"), ("available", "busy", "maintenance"))
-    per_station = (
+    return (
         station_midpoints.withColumn("status", status)
         .groupBy("network", "station_id")
         .agg(
@@ -57,7 +56,10 @@ def station_analytics(
             F.max("estimated_ended_at").alias("observation_end"),
         )
     )
-    energy = charging_energy(connector_midpoints, ["network", "station_id"])
+
+
+def station_analytics(current_stations: DataFrame, per_station: DataFrame, energy: DataFrame) -> DataFrame:
+    """The report per current station from its ``station_hours`` and ``charging_energy``."""
     j = (
         current_stations.select("network", "station_id", "name", "address", "current_status")
         .join(per_station, ["network", "station_id"], "left")
@@ -91,13 +93,12 @@ def station_analytics(
     )
 
 
-def connector_analytics(
-    current_connectors: DataFrame, current_stations: DataFrame, connector_midpoints: DataFrame
-) -> DataFrame:
+def connector_hours(connector_midpoints: DataFrame) -> DataFrame:
+    """Hours per status, events, energy, revenue and average batteries of each connector."""
     status = _known_status(F.col("status"), ("available", "busy", "charging", "maintenance"))
     charging = F.col("status") == "charging"
     b_in, b_out = F.col("battery_at_start"), F.col("battery_at_end")
-    per_connector = (
+    return (
         connector_midpoints.withColumn("status", status)
         .groupBy("network", "connector_id")
         .agg(
@@ -121,6 +122,10 @@ def connector_analytics(
             F.avg(F.when(charging & (b_out > 0), b_out)).alias("avg_out"),
         )
     )
+
+
+def connector_analytics(current_connectors: DataFrame, current_stations: DataFrame, per_connector: DataFrame) -> DataFrame:
+    """The report per current connector from its ``connector_hours``."""
     names = current_stations.select("network", "station_id", F.col("name").alias("station_name"))
     j = (
         current_connectors.select("network", "connector_id", "station_id")

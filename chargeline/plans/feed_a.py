@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeline.operators import current, gaps, history, midpoint, observations, polls, utilization
+from chargeline.operators import current, gaps, history, map_view, midpoint, observations, polls, utilization
 from chargeline.plans.io import join_path, write_and_read
 from chargeline.session import new_output_dir, use_utc
 from chargeline.sources.tables import Tables
@@ -24,12 +24,10 @@ class FeedA:
     SHARED_STAGES = ("timeline", "state", "connector_obs", "station_obs", "connector_runs", "station_runs")
 
     def __init__(self, spark: SparkSession, data_dir: str, gap_seconds: int = polls.GAP_THRESHOLD_SECONDS,
-                 station_ids=None, connector_ids=None, until=None, history_dir: str | None = None, since: Column | None = None):
+                 station_ids=None, connector_ids=None, until=None):
         """``until`` leaves out every poll observed (failed ones: attempted) at or after that instant.
 
         ``station_ids`` / ``connector_ids`` restrict the snapshots to those entities.
-        ``history_dir`` is where an earlier build wrote its intervals; they are then read instead of being
-        built, and only those that are open or end on the day of ``since`` or later.
 
         The poll timeline always covers every poll, so the histories of the chosen
         entities are exactly their rows of the full history, while later steps hold
@@ -39,7 +37,6 @@ class FeedA:
         self.tables = Tables(spark, data_dir)
         self.gap_seconds = gap_seconds
         self.until = until
-        self.history_dir, self.since = history_dir, since
         self.station_ids = list(station_ids) if station_ids is not None else None
         self.connector_ids = list(connector_ids) if connector_ids is not None else None
         self._materialized: dict[str, DataFrame] = {}
@@ -56,12 +53,6 @@ class FeedA:
                 self._materialized[name] = write_and_read(getattr(self, name), join_path(folder, name))
                 self.__dict__[name] = self._materialized[name]
 
-    def _stored_intervals(self, name: str, columns: list[str]) -> DataFrame:
-        rows = self.spark.read.parquet(join_path(self.history_dir, name))
-        if self.since is not None:
-            rows = rows.filter(F.col("is_open") | (F.col("end_date") >= F.to_date(self.since)))
-        return rows.select(*columns)
-
     @cached_property
     def polls(self) -> DataFrame:
         rows = self.tables.collector_polls
@@ -112,17 +103,23 @@ class FeedA:
     def station_runs(self) -> DataFrame:
         return history.station_runs(self.station_obs, self.timeline)
 
+    @cached_property
+    def connector_history(self) -> DataFrame:
+        """Connector intervals with the confirmation time of the one before."""
+        return history.connector_intervals_from_runs(self.connector_runs, with_previous=True)
+
+    @cached_property
+    def station_history(self) -> DataFrame:
+        """Station intervals with the confirmation time of the one before."""
+        return history.station_intervals_from_runs(self.station_runs, with_previous=True)
+
     @cached_property
     def connector_intervals(self) -> DataFrame:
-        if self.history_dir:
-            return self._stored_intervals("connector_intervals", history.CONNECTOR_INTERVAL_COLUMNS)
-        return history.connector_intervals_from_runs(self.connector_runs)
+        return self.connector_history.select(*history.CONNECTOR_INTERVAL_COLUMNS)
 
     @cached_property
     def station_intervals(self) -> DataFrame:
-        if self.history_dir:
-            return self._stored_intervals("station_intervals", history.STATION_INTERVAL_COLUMNS)
-        return history.station_intervals_from_runs(self.station_runs)
+        return self.station_history.select(*history.STATION_INTERVAL_COLUMNS)
 
     @cached_property
     def current_connectors(self) -> DataFrame:
@@ -138,34 +135,32 @@ class FeedA:
 
     @cached_property
     def connector_midpoints(self) -> DataFrame:
-        intervals = history.connector_intervals_from_runs(self.connector_runs, with_previous=True)
-        return midpoint.connector_midpoint_history(intervals, self.state)
+        return midpoint.connector_midpoint_history(self.connector_history, self.state)
 
     @cached_property
     def station_midpoints(self) -> DataFrame:
-        intervals = history.station_intervals_from_runs(self.station_runs, with_previous=True)
-        return midpoint.station_midpoint_history(intervals, self.state)
+        return midpoint.station_midpoint_history(self.station_history, self.state)
 
     @cached_property
     def station_analytics(self) -> DataFrame:
-        return utilization.station_analytics(self.current_stations, self.station_midpoints, self.connector_midpoints)
+        return utilization.station_analytics(
+            self.current_stations, utilization.station_hours(self.station_midpoints),
+            utilization.charging_energy(self.connector_midpoints, ["network", "station_id"]),
+        )
 
     @cached_property
     def connector_analytics(self) -> DataFrame:
         return utilization.connector_analytics(
-            self.current_connectors, self.current_stations, self.connector_midpoints
+            self.current_connectors, self.current_stations, utilization.connector_hours(self.connector_midpoints)
         )
 
     def window(self, hours=24) -> DataFrame:
-        from chargeline.operators.map_view import observation_window
+        return map_view.observation_window(self.state, self.station_midpoints, self.polls, hours)
 
-        return observation_window(self.state, self.station_midpoints, self.polls, hours)
+    def midpoints_in_window(self, hours=24) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Station and connector midpoint rows that cover each network's observation window, and the windows."""
+        return self.station_midpoints, self.connector_midpoints, self.window(hours)
 
     def windowed_metrics(self, hours=24) -> DataFrame:
         """Unrounded per-station metrics over the network's observation window."""
-        from chargeline.operators.map_view import windowed_station_metrics_unrounded
-
-        return windowed_station_metrics_unrounded(
-            self.current_stations, self.current_connectors, self.station_midpoints, self.connector_midpoints,
-            self.window(hours),
-        )
+        return map_view.windowed_station_metrics_unrounded(self.current_stations, self.current_connectors, *self.midpoints_in_window(hours))

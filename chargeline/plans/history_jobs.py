@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chargeline.operators import gaps, history, observations, polls, stored_history
 from chargeline.plans.feed_a import FeedA
+from chargeline.plans.history_store import feed_a
 from chargeline.plans.io import join_path, write_and_read, write_parquet
 from chargeline.session import new_output_dir
 
@@ -31,16 +32,10 @@ def clean_connector_observations(spark: SparkSession, data_dir: str, out_dir: st
     return spark.read.parquet(join_path(out_dir, "clean")).select(*columns)
 
 
-def _store_intervals(intervals: DataFrame, path: str) -> DataFrame:
-    """Store intervals by whether they are open, by network and by end date, so that readers can skip old ones."""
-    placed = intervals.withColumns({"is_open": F.col("ended_at").isNull(), "end_date": F.to_date("ended_at")})
-    return write_and_read(placed, path, ["is_open", "network", "end_date"]).select(*intervals.columns)
-
-
 def build_connector_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Connector status intervals, also written to ``out_dir``, from where the history lookups can read them."""
+    """Connector status intervals, also written to ``out_dir``."""
     out_dir = out_dir or new_output_dir(spark, "connector_intervals")
-    return _store_intervals(FeedA(spark, data_dir).connector_intervals, join_path(out_dir, "connector_intervals"))
+    return write_and_read(FeedA(spark, data_dir).connector_intervals, join_path(out_dir, "connector_intervals"), ["network"])
 
 
 def extend_connector_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,9 +57,9 @@ def extend_connector_history(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def build_station_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Station status intervals, also written to ``out_dir``, from where the history lookups can read them."""
+    """Station status intervals, also written to ``out_dir``."""
     out_dir = out_dir or new_output_dir(spark, "station_intervals")
-    return _store_intervals(FeedA(spark, data_dir).station_intervals, join_path(out_dir, "station_intervals"))
+    return write_and_read(FeedA(spark, data_dir).station_intervals, join_path(out_dir, "station_intervals"), ["network"])
 
 
 def detect_collector_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -126,17 +121,17 @@ def poll_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def connector_midpoint_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FeedA(spark, data_dir).connector_midpoints
+def connector_midpoint_history(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
+    return feed_a(spark, data_dir, history_dir).connector_midpoints
 
 
-def station_midpoint_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FeedA(spark, data_dir).station_midpoints
+def station_midpoint_history(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
+    return feed_a(spark, data_dir, history_dir).station_midpoints
 
 
-def station_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FeedA(spark, data_dir).station_analytics
+def station_analytics(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
+    return feed_a(spark, data_dir, history_dir).station_analytics
 
 
-def connector_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FeedA(spark, data_dir).connector_analytics
+def connector_analytics(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
+    return feed_a(spark, data_dir, history_dir).connector_analytics

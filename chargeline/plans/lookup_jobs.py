@@ -1,4 +1,7 @@
-"""Lookup and reporting jobs over the current feed-A tables and histories."""
+"""Lookup and reporting jobs over the current feed-A tables and histories.
+
+With the ``history_dir`` of an earlier ``store_history`` no snapshot is read.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from chargeline.operators import lookups
-from chargeline.plans.feed_a import FeedA
+from chargeline.plans.history_store import feed_a
 from chargeline.plans.io import join_path, write_and_read
 from chargeline.session import new_output_dir
 
@@ -15,13 +18,14 @@ from chargeline.session import new_output_dir
 DEFAULT_AS_OF = "2026-05-08 00:00:00"
 
 
-def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = FeedA(spark, data_dir)
+def status_summary(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
+    a = feed_a(spark, data_dir, history_dir)
     return lookups.status_summary(a.current_stations, a.current_connectors, a.state)
 
 
-def collector_health(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    a = FeedA(spark, data_dir)
+def collector_health(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                     history_dir: str | None = None) -> DataFrame:
+    a = feed_a(spark, data_dir, history_dir)
     return lookups.collector_health(
         a.state, a.current_stations, a.current_connectors, a.station_intervals, a.connector_intervals, a.gaps,
         as_of,
@@ -29,60 +33,62 @@ def collector_health(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
 
 
 def status_report(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, time_zone: str | None = None,
-                  busy_limit: int = 15) -> DataFrame:
-    a = FeedA(spark, data_dir)
+                  busy_limit: int = 15, history_dir: str | None = None) -> DataFrame:
+    a = feed_a(spark, data_dir, history_dir)
     return lookups.status_report(
         a.state, a.current_stations, a.current_connectors, a.tables.networks, as_of, time_zone, busy_limit
     )
 
 
-def station_connector_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = FeedA(spark, data_dir)
+def station_connector_counts(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
+    a = feed_a(spark, data_dir, history_dir)
     return lookups.station_connector_counts(a.current_stations, a.current_connectors)
 
 
 def search_stations(spark: SparkSession, data_dir: str, status: str | None = None,
-                    query: str | None = None) -> DataFrame:
-    return lookups.search_stations(station_connector_counts(spark, data_dir), status, query)
+                    query: str | None = None, history_dir: str | None = None) -> DataFrame:
+    return lookups.search_stations(station_connector_counts(spark, data_dir, history_dir), status, query)
 
 
 def page_stations(spark: SparkSession, data_dir: str, limit: int = 200, offset: int = 0,
-                  status: str | None = None, query: str | None = None) -> DataFrame:
+                  status: str | None = None, query: str | None = None, history_dir: str | None = None) -> DataFrame:
     if not (1 <= limit <= lookups.MAX_PAGE_SIZE):
         raise ValueError(f"limit must be between 1 and {lookups.MAX_PAGE_SIZE}")
-    return lookups.page_stations(search_stations(spark, data_dir, status, query), limit, offset)
+    return lookups.page_stations(search_stations(spark, data_dir, status, query, history_dir), limit, offset)
 
 
-def station_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = FeedA(spark, data_dir)
+def station_detail(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
+    a = feed_a(spark, data_dir, history_dir)
     return lookups.station_detail(a.current_stations, a.current_connectors)
 
 
 def station_history(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, hours: float = 24,
                     ids: Sequence[str] | None = None, history_dir: str | None = None) -> DataFrame:
-    """Recent intervals of the chosen stations; with the ``history_dir`` of an earlier build no snapshot is read."""
-    a = FeedA(spark, data_dir, station_ids=ids, history_dir=history_dir, since=lookups.lookback_start(as_of, hours))
+    """Recent intervals of the chosen stations."""
+    a = feed_a(spark, data_dir, history_dir, since=lookups.lookback_start(as_of, hours), station_ids=ids)
     return lookups.station_history(a.station_intervals, a.state, as_of, hours, ids)
 
 
 def connector_history(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, hours: float = 24,
                       ids: Sequence[str] | None = None, history_dir: str | None = None) -> DataFrame:
-    """Recent intervals of the chosen connectors; with the ``history_dir`` of an earlier build no snapshot is read."""
-    a = FeedA(spark, data_dir, connector_ids=ids, history_dir=history_dir, since=lookups.lookback_start(as_of, hours))
+    """Recent intervals of the chosen connectors."""
+    a = feed_a(spark, data_dir, history_dir, since=lookups.lookback_start(as_of, hours), connector_ids=ids)
     return lookups.connector_history(a.connector_intervals, a.state, as_of, hours, ids)
 
 
-def list_gaps(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, hours: float = 720) -> DataFrame:
-    return lookups.list_gaps(FeedA(spark, data_dir).gaps, as_of, hours)
+def list_gaps(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, hours: float = 720,
+              history_dir: str | None = None) -> DataFrame:
+    return lookups.list_gaps(feed_a(spark, data_dir, history_dir).gaps, as_of, hours)
 
 
-def latest_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lookups.latest_gap(FeedA(spark, data_dir).gaps)
+def latest_gap(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
+    return lookups.latest_gap(feed_a(spark, data_dir, history_dir).gaps)
 
 
-def backfill_interval_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def backfill_interval_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                               history_dir: str | None = None) -> DataFrame:
     """Rewrite the connector interval table with power and price filled from the current connectors."""
-    a = FeedA(spark, data_dir)
+    a = feed_a(spark, data_dir, history_dir)
     out_dir = out_dir or new_output_dir(spark, "connector_intervals_backfilled")
     filled = lookups.backfill_interval_metadata(a.connector_intervals, a.current_connectors)
     written = write_and_read(filled, join_path(out_dir, "connector_intervals"), ["network"])

@@ -5,8 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from chargeline.operators import stored_history
-from chargeline.plans import history_jobs, lookup_jobs, repair_jobs
+from chargeline.plans import lookup_jobs, repair_jobs
 from chargeline.plans.feed_a import FeedA
+from chargeline.plans.history_store import store_history
 from chargeline.session import shared_dir
 from frames import assert_same_rows
 from scenarios import OUTAGE_SCHEMA, TS, at, write_script
@@ -84,9 +85,8 @@ def test_station_repair_applies_valid_outages_once(spark, tmp_path):
 def test_history_lookups_read_a_stored_build_instead_of_snapshots(spark, tmp_path):
     day = 86_400
     d = write_script([(0, "1"), (60, "6"), (120, "1"), (2 * day, "6"), (2 * day + 60, "1"), (2 * day + 120, "2")])
-    built = str(tmp_path)
-    history_jobs.build_station_history(spark, d, built)
-    history_jobs.build_connector_history(spark, d, built)
+    built = str(tmp_path / "built")
+    store_history(spark, d, built)
     for lookup, key, entity in ((lookup_jobs.station_history, "station_id", "S1"), (lookup_jobs.connector_history, "connector_id", "C1")):
         asked = {"as_of": str(at(2 * day + 180))[:19], "hours": 1, "ids": [entity]}
         got = lookup(spark, d, **asked, history_dir=built)
