@@ -11,14 +11,14 @@ from chargeline.operators import feeds
 from chargeline.plans.io import join_path, write_and_read
 from chargeline.session import new_output_dir, use_utc
 from chargeline.sources import responses
-from chargeline.sources.strict_json import is_object, parse_whole
+from chargeline.sources.strict_json import is_object, with_parsed
 from chargeline.sources.tables import Tables
 
 
 def dedupe_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per station and feed-B poll from its overlapping map tiles, the last tile winning."""
     get = F.try_variant_get
-    good = Tables(use_utc(spark), data_dir).tile_responses.where("http_status = 200").withColumn("_v", parse_whole(F.col("body")))
+    good = with_parsed(Tables(use_utc(spark), data_dir).tile_responses.where("http_status = 200"), F.col("body"), "_v")
     stations = good.select(
         "network", "polled_at", "tile", F.posexplode(get("_v", "$.data.stations", "array<variant>")).alias("pos", "_s")
     ).where(is_object(F.col("_s")))
@@ -34,7 +34,7 @@ def dedupe_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_station_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good feed-C station details of the stations that the same poll's listing names."""
     get = F.try_variant_get
-    rows = Tables(use_utc(spark), data_dir).station_responses.withColumn("_v", F.when(F.col("http_status") == 200, parse_whole(F.col("body"))))
+    rows = with_parsed(Tables(use_utc(spark), data_dir).station_responses, F.when(F.col("http_status") == 200, F.col("body")), "_v")
     listed = rows.where("kind = 'listing'").select("network", "polled_at", F.explode(get("_v", "$", "array<variant>")).alias("_s"))
     listing = listed.select("network", "polled_at", get("_s", "$.id", "long").alias("station_id"))
     details = rows.where("kind = 'detail'").select(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargeline.sources.strict_json import is_object, parse_whole
+from chargeline.sources.strict_json import is_object, with_parsed
 
 # Poll time: ISO-8601 text with a date, a time of day and a UTC offset or 'Z'.
 POLL_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|z|[+-]\d{2}(:?\d{2})?)$"
@@ -29,22 +29,25 @@ FEED_C_COLUMNS = ["station_id", "station_name", "address", "connector_id", "conn
                   "longitude", "power_kw", "price", "parking_price_per_min", "active_charge_percent"]
 
 
-def _classified(poll_logs: DataFrame) -> DataFrame:
-    parsed = poll_logs.withColumn("_v", parse_whole(F.col("line")))
-    polled = F.try_variant_get(F.col("_v"), "$.polled_at", "variant")
-    polled_text = F.when(F.schema_of_variant(polled) == "STRING", F.try_variant_get(polled, "$", "string"))
-    connectors = F.try_variant_get(F.col("_v"), "$.connectors", "array<variant>")
-    parsed = parsed.withColumn("_polled_text", polled_text).withColumn("_connectors", connectors)
-    polled_at = F.when(
-        F.col("_polled_text").rlike(POLL_TIME_PATTERN), F.col("_polled_text").try_cast("timestamp")
+def _line_parts(value: Column) -> Column:
+    polled = F.try_variant_get(value, "$.polled_at", "variant")
+    text = F.when(F.schema_of_variant(polled) == "STRING", F.try_variant_get(polled, "$", "string"))
+    return F.struct(
+        value.isNotNull().alias("json"), is_object(value).alias("object"), text.alias("polled_text"),
+        F.try_variant_get(value, "$.connectors", "array<variant>").alias("connectors"),
     )
-    parsed = parsed.withColumn("polled_at", polled_at)
+
+
+def _classified(poll_logs: DataFrame) -> DataFrame:
+    parsed = with_parsed(poll_logs, F.col("line"), "_line", _line_parts)
+    text = F.col("_line.polled_text")
+    parsed = parsed.withColumn("polled_at", F.when(text.rlike(POLL_TIME_PATTERN), text.try_cast("timestamp")))
     reason = (
         F.when(F.coalesce(F.col("line"), F.lit("")).rlike(r"^\s*$"), "blank")
-        .when(F.col("_v").isNull(), "invalid_json")
-        .when(~is_object(F.col("_v")), "not_object")
+        .when(~F.col("_line.json"), "invalid_json")
+        .when(~F.col("_line.object"), "not_object")
         .when(F.col("polled_at").isNull(), "bad_time")
-        .when(F.col("_connectors").isNull(), "no_connectors")
+        .when(F.col("_line.connectors").isNull(), "no_connectors")
     )
     return parsed.withColumn("reason", reason)
 
@@ -65,8 +68,8 @@ def read_poll_logs(poll_logs: DataFrame, cutoff=None) -> DataFrame:
     if cutoff is not None:
         c = c.filter(F.col("polled_at") >= F.lit(cutoff).cast("timestamp"))
     return c.select(
-        "line_id", "network", "polled_at", F.size("_connectors").cast("int").alias("connector_count"),
-        F.col("_connectors").alias("connectors"),
+        "line_id", "network", "polled_at", F.size("_line.connectors").cast("int").alias("connector_count"),
+        F.col("_line.connectors").alias("connectors"),
     )
 
 
@@ -93,7 +96,7 @@ def _elements(good_lines: DataFrame) -> DataFrame:
 def _distinct_elements(rows: DataFrame) -> DataFrame:
     """An element repeated with identical content at the same poll counts once (its first copy)."""
     w = Window.partitionBy("network", "polled_at", "_content").orderBy("line_id", "element_pos")
-    keyed = rows.withColumn("_content", F.to_json(F.col("_e")))
+    keyed = rows.withColumn("_content", F.sha2(F.to_json("_e"), 256)).drop("_e")
     return keyed.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeline.functions.timecols import utc_iso_text
-from chargeline.sources.strict_json import is_object, parse_whole
+from chargeline.sources.strict_json import is_object, with_parsed
 
 POLL = ["network", "polled_at"]
 
@@ -60,7 +60,7 @@ def _last(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
-    return responses.withColumn("_v", parse_whole(F.col("body"))).drop("body")
+    return with_parsed(responses, F.col("body"), "_v").drop("body")
 
 
 def _failure(wrong_shape: Column, shape_reason: str) -> Column:
