@@ -32,11 +32,11 @@ def process_batch(batch: DataFrame, batch_id: int, store: BatchStore) -> None:
         return
     pages = store.read_up_to("pages", batch_id, PAGE_SCHEMA).filter(F.col("attempted_at").between(first, last))
     pages = pages.join(touched, POLL, "left_semi").dropDuplicates(["response_id"])
-    store.write(landed.classify_pages(pages).drop("body"), "classified", batch_id)
+    store.write(landed.classify_pages(pages), "classified", batch_id)
     classified = store.read_batch("classified", batch_id)
-    store.write(landed.poll_outcomes(classified), "polls", batch_id)
+    store.write(landed.landed_poll_outcomes(classified), "polls", batch_id)
     store.write(landed.quarantined_pages(classified), "quarantine", batch_id)
-    entries = landed.station_entries(classified)
+    entries = landed.station_entries(classified, store.read_batch("polls", batch_id))
     connectors = landed.connector_rows(entries)
     store.write(connectors.select("attempted_at", *landed.CONNECTOR_COLUMNS), "connector_observations", batch_id)
     store.write(landed.station_rows(entries, connectors), "station_observations", batch_id)
@@ -77,5 +77,6 @@ def stream_observations(spark: SparkSession, source_dir: str, out_dir: str, max_
 
 def connector_schema(spark: SparkSession):
     empty = spark.createDataFrame([], PAGE_SCHEMA)
-    rows = landed.connector_rows(landed.station_entries(landed.classify_pages(empty)))
+    pages = landed.classify_pages(empty)
+    rows = landed.connector_rows(landed.station_entries(pages, landed.landed_poll_outcomes(pages)))
     return rows.select(*landed.CONNECTOR_COLUMNS).schema
