@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chargeline.functions.status import CONNECTOR_STATUSES, STATION_STATUSES
 from chargeline.functions.timecols import MICROS_PER_HOUR, MICROS_PER_SECOND, micros, seconds_between
 from chargeline.operators.history import BASIS_BACKFILLED
+from chargeline.operators.ranges import rows_between
 
 STALE_AFTER_SECONDS = 120
 MAX_PAGE_SIZE = 1_000
@@ -135,17 +136,14 @@ def search_stations(counts: DataFrame, status: str | None = None, query: str | N
 def page_stations(filtered: DataFrame, limit: int = 200, offset: int = 0) -> DataFrame:
     """Rows offset+1 .. offset+limit of the list ordered by name (nulls last), network and id.
 
-    Only the first offset+limit rows are kept by a top-k sort before positions
-    are numbered, so the numbering never holds more than one page's worth of rows.
+    The list is stored by ranges of its order, and only the ranges of the page are read.
     """
     if not (1 <= limit <= MAX_PAGE_SIZE):
         raise ValueError(f"limit must be between 1 and {MAX_PAGE_SIZE}")
     if offset < 0:
         raise ValueError("offset must not be negative")
     order = [F.col("name").asc_nulls_last(), F.col("network").asc(), F.col("station_id").asc()]
-    top = filtered.orderBy(*order).limit(offset + limit)
-    numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
-    return numbered.filter(F.col("position") > offset).select(
+    return rows_between(filtered, order, offset, offset + limit, "position").orderBy("position").select(
         "position", "network", "station_id", "name", "address", "current_status", "total_connectors",
         "available_connectors",
     )
