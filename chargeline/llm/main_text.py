@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -54,11 +55,16 @@ BOILERPLATE_NAMES = frozenset(
 )
 #: Names of parts that hold readers' comments or teasers; an <article> in them is hardly the page's own.
 OTHERS_NAMES = frozenset("comment comments disqus respond replies related recommended recommendations".split())
-#: Words that add nothing to such a name.
+#: Words that add nothing to such a name. Any other word may be what the element is about, as in "search-methods".
 PART_WORDS = frozenset(
-    "area articles bar block body bottom box buttons container content form group icons inner item items left links list media "
-    "outer posts right section slot stories thread title top unit wrap wrapper".split()
+    "area article articles bar block blog body bottom box button buttons col column container content desktop entry fixed float form "
+    "global group icon icons inline inner item items js large left links list main md media mobile outer page panel post posts primary "
+    "right row secondary section site slot small sticky stories sub thread title top unit wp wrap wrapper".split()
 )
+#: Names of page parts that themes also give to what stands around or beside these parts.
+LAYOUT_NAMES = frozenset("sidebar menu nav navbar navigation header footer masthead banner toolbar widget modal overlay popup".split())
+#: An element left out for such a name alone stays if it holds this share of the page's text.
+MOST_OF_PAGE = 0.75
 #: A form around one of these is the page itself.
 PAGE_PART_IDS = frozenset("header footer nav navigation menu sidebar content main".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -79,22 +85,23 @@ def _only(name: str, known: frozenset[str]) -> bool:
     return not known.isdisjoint(words) and words <= known | PART_WORDS
 
 
-def _boilerplate(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    if tag in ("html", "body"):
-        return False
+def _declared(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+    """Whether an element is boilerplate by its kind, role or visibility."""
     if tag in BOILERPLATE_TAGS or tag == "header" and not in_article or "hidden" in attributes:
         return True
     if attributes.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", attributes.get("style", "")):
         return True
+    return attributes.get("role") in BOILERPLATE_ROLES
+
+
+def _named(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+    """Whether a class or the id says that an element is boilerplate, and says nothing else."""
+    known = BOILERPLATE_NAMES if in_article else BOILERPLATE_NAMES | {"header"}
     # "has-sidebar" tells what else is on the page, not what the element is.
-    names = _words(" ".join(c for c in attributes.get("class", "").split() if not _BESIDE.match(c)))
-    own = attributes.get("id", "")
-    # Ids of headings, and most ids within an article, are link targets made from a title.
-    if tag not in HEADINGS and (not in_article or _only(own, BOILERPLATE_NAMES if tag == "div" else OTHERS_NAMES)):
-        names |= _words(own)
-    if "header" in names and not in_article:
+    if any(_only(c, known) for c in attributes.get("class", "").split() if not _BESIDE.match(c)):
         return True
-    return attributes.get("role") in BOILERPLATE_ROLES or not BOILERPLATE_NAMES.isdisjoint(names)
+    # Ids of headings, and most ids within an article, are link targets made from a title.
+    return tag not in HEADINGS and _only(attributes.get("id", ""), OTHERS_NAMES if in_article and tag != "div" else known)
 
 
 def _for_others(tag: str, attributes: dict[str, str]) -> bool:
@@ -103,6 +110,20 @@ def _for_others(tag: str, attributes: dict[str, str]) -> bool:
     return tag in ("nav", "aside", "footer") or any(_only(n, OTHERS_NAMES) for n in names)
 
 
+def _misnamed(found: list, by_name: set[int], taken_back: set[int]) -> set[int]:
+    """Elements left out for a layout name that hold most of the page's text, or all of them if nothing else is left."""
+    if not by_name - taken_back:
+        return set()
+    total, sizes = 0, Counter()
+    for _, parts in found:
+        for text, out in parts:
+            named = [n for n in out if n not in taken_back]
+            if by_name.issuperset(named) and (size := len(text.strip())):
+                total += size
+                sizes.update(dict.fromkeys(named or [0], size))
+    return {n for n in by_name if sizes[n] >= MOST_OF_PAGE * total} if sizes[0] else by_name
+
+
 def text_blocks(page: str) -> list[tuple[str, str, bool]]:
     """(style path, text, inside the article) of the page's text blocks in order, without declared boilerplate.
 
@@ -119,6 +140,7 @@ def text_blocks(page: str) -> list[tuple[str, str, bool]]:
     taken_back: set[int] = set()
     for_others: set[int] = set()
     forms: set[int] = set()
+    by_name: set[int] = set()
     articles: list[tuple[int, ...]] = []
 
     def flush() -> None:
@@ -183,7 +205,8 @@ def text_blocks(page: str) -> list[tuple[str, str, bool]]:
         else:
             if out and (tag in ("nav", "aside") or attributes.get("id", "").lower() in PAGE_PART_IDS):
                 taken_back.update(forms.intersection(out))
-            if _boilerplate(tag, attributes, article):
+            declared = _declared(tag, attributes, article)
+            if tag not in ("html", "body") and (declared or _named(tag, attributes, article)):
                 if tag in INLINE:
                     add(" ")
                 count += 1
@@ -192,6 +215,8 @@ def text_blocks(page: str) -> list[tuple[str, str, bool]]:
                     forms.add(count)
                 elif _for_others(tag, attributes):
                     for_others.add(count)
+                elif not declared and not LAYOUT_NAMES.isdisjoint(_words(f"{attributes.get('class', '')} {attributes.get('id', '')}")):
+                    by_name.add(count)
         if tag not in INLINE:
             path = f"{path}>{tag}" + "".join(f".{c}" for c in sorted(attributes.get("class", "").split()))
         stack.append((tag, path, out, article))
@@ -201,6 +226,7 @@ def text_blocks(page: str) -> list[tuple[str, str, bool]]:
     around = [set(out) - taken_back for out in articles]
     if around and all(around):
         taken_back.update(*(a for a in around if len(a) == min(map(len, around))))
+    taken_back |= _misnamed(found, by_name, taken_back)
     blocks = []
     for (_, path, _, article), parts in found:
         text = "".join(t for t, out in parts if taken_back.issuperset(out))

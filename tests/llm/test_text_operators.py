@@ -138,6 +138,30 @@ def test_archive_shares_payloads_and_rebuilds_records(spark):
     assert warc.archived_pages(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page, kept", [
+    ('<div class="page sidebar-left"><p>Story</p></div>', ["Story"]),
+    ('<div class="menu-open"><p>Story</p></div>', ["Story"]),
+    ('<article><p>A</p><section class="search-methods"><p>How</p></section></article>', ["A", "How"]),
+    ('<article><p>A</p><p class="share-price">3</p><div class="share-buttons">Share</div></article>', ["A", "3"]),
+    ('<article><p>A</p><ul class="related-species"><li>Owl</li></ul></article>', ["A", "Owl"]),
+    ('<div class="banner"><p>One</p></div><div class="sidebar"><p>Two</p></div>', ["One", "Two"]),
+    ('<div class="site-footer">Foot</div><div class="text"><p>A story of some length</p></div><div class="sidebar col-4">Side</div>', ["A story of some length"]),
+    ('<div class="comments"><p>A comment longer than the page</p></div><div>Short</div>', ["Short"]),
+    ('<div class="ad">Buy this</div>', []),
+])
+def test_one_word_of_a_class_does_not_cost_the_text(page, kept):
+    assert [text for _, text, _ in main_text.text_blocks(page)] == kept
+
+
+def test_very_long_pages_keep_every_paragraph():
+    page = '<body><nav>Menu</nav><div class="page sidebar-left">' + "".join(f"<p class='x{i}'>word {i} &amp; more</p>" for i in range(60000)) + "</div></body>"
+    assert [text for _, text, _ in main_text.text_blocks(page)] == [f"word {i} & more" for i in range(60000)]
+
+
+def test_main_text_of_an_empty_table(spark):
+    assert main_text.main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_main_text_drops_boilerplate_and_keeps_the_article():
     page = """<html><head><title>T</title><script>var a="</p>"</script></head><body><header>Top</header><nav><a href=x>Menu</a></nav>
     <div class="cookie-notice">We use cookies</div><article><header><h1>Head&amp;line</h1></header><p>One <b>two</b><br>three<p>Four&nbsp;five
