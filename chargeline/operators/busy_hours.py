@@ -11,30 +11,52 @@ from chargeline.functions.timecols import MICROS_PER_HOUR, micros
 
 # Hours of a station's all-day share that count as much as its own record at one local hour.
 PRIOR_HOURS = 12.0
+# Clock changes lie further apart than this.
+MOST_HOURS_UNCHECKED = 24 * 60
 
 
 def _local_micros(ts: Column, zone: Column) -> Column:
     return micros(F.from_utc_timestamp(ts, zone))
 
 
+def _clock_hours(start: Column, end: Column, zone: Column) -> Column:
+    """(from, to) in microseconds of the clock hours that hold ``start`` to ``end``.
+
+    Full hours usually lie on one grid. Some zones move their clocks by half an
+    hour, which shifts the grid: then an hour begins where the clock shows a full
+    hour or another hour than just before, looked for every 15 minutes.
+    """
+    def into_hour(at: Column) -> Column:
+        return F.pmod(_local_micros(F.timestamp_micros(at), zone), F.lit(MICROS_PER_HOUR))
+
+    def begins_hour(at: Column) -> Column:
+        before = F.hour(F.from_utc_timestamp(F.timestamp_micros(at - 1), zone))
+        return (into_hour(at) == 0) | (F.hour(F.from_utc_timestamp(F.timestamp_micros(at), zone)) != before)
+
+    hour, quarter = F.lit(MICROS_PER_HOUR), F.lit(MICROS_PER_HOUR // 4)
+    even = F.transform(F.sequence(start - into_hour(start), end - 1, hour), lambda h: F.struct(h.alias("from"), (h + hour).alias("to")))
+    begins = F.filter(F.sequence(start - F.pmod(start, quarter) - 2 * hour, end + 2 * hour, quarter), begins_hour)
+    uneven = F.zip_with(begins, F.slice(begins, 2, F.greatest(F.size(begins) - 1, F.lit(0))), lambda a, b: F.struct(a.alias("from"), b.alias("to")))
+    # A long interval may hold two shifts that cancel out.
+    one_grid = F.pmod(into_hour(start) - into_hour(end) - start + end, hour) == 0
+    return F.when(one_grid & (end - start < MOST_HOURS_UNCHECKED * MICROS_PER_HOUR), even).otherwise(F.filter(uneven, lambda h: (h["to"] > start) & (h["from"] < end)))
+
+
 def hourly_utilization(station_midpoints: DataFrame, networks: DataFrame) -> DataFrame:
     """Estimated hours per status for every station and clock hour of its network's time zone.
 
-    Intervals are cut on the grid of local full hours. Zones change their clocks by
-    whole hours, so the grid of an interval's start holds for all of it, and an
-    hour that the clocks repeat gives two rows. Intervals without length give none.
+    An hour that the clocks repeat gives two rows. Intervals without length give none.
     """
     zones = F.broadcast(networks.select("network", "time_zone"))
     begin, end = micros(F.col("estimated_started_at")), micros(F.col("estimated_ended_at"))
     pieces = (
         station_midpoints.join(zones, "network")
-        .select("network", "time_zone", "station_id", "status", begin.alias("_s"), end.alias("_e"),
-                F.pmod(_local_micros(F.col("estimated_started_at"), F.col("time_zone")), F.lit(MICROS_PER_HOUR)).alias("_into"))
+        .select("network", "time_zone", "station_id", "status", begin.alias("_s"), end.alias("_e"))
         .filter(F.col("_e") > F.col("_s"))
-        .withColumn("_hour", F.explode(F.sequence(F.col("_s") - F.col("_into"), F.col("_e") - 1, F.lit(MICROS_PER_HOUR))))
+        .withColumn("_hour", F.explode(_clock_hours(F.col("_s"), F.col("_e"), F.col("time_zone"))))
     )
-    length = F.least("_e", F.col("_hour") + MICROS_PER_HOUR) - F.greatest("_s", "_hour")
-    totals = pieces.groupBy("network", "time_zone", "station_id", F.timestamp_micros("_hour").alias("hour_start")).agg(
+    length = F.least("_e", "_hour.to") - F.greatest("_s", "_hour.from")
+    totals = pieces.groupBy("network", "time_zone", "station_id", F.timestamp_micros("_hour.from").alias("hour_start")).agg(
         *[F.sum(F.when(F.col("status") == s, length).otherwise(0)).alias(s) for s in STATION_STATUSES]
     )
     return totals.select(

@@ -173,12 +173,9 @@ def _cell_aggregate(metrics: DataFrame, g: float, sums: list[str], with_connecto
         aggs += [F.sum("total_connectors").cast("long").alias("total_connectors"),
                  F.sum("available_connectors").cast("long").alias("available_connectors")]
     aggs += [F.sum(c).alias(c) for c in sums]
-    # Busiest station: most busy hours, ties to the smallest name.
-    aggs.append(
-        F.min_by(F.col("name"), F.struct((-F.round("busy_hours", 6)).alias("b"), F.col("name").alias("n"))).alias(
-            "busiest_station"
-        )
-    )
+    # Busiest station: most busy hours, ties to the smallest name; one without a name comes last.
+    place = F.struct((-F.round("busy_hours", 6)).alias("b"), F.col("name").isNull().alias("unnamed"), F.col("name").alias("n"))
+    aggs.append(F.min_by(F.col("name"), place).alias("busiest_station"))
     return located.groupBy("network", "cell_lat", "cell_lon").agg(*aggs)
 
 

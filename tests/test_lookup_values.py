@@ -131,6 +131,11 @@ def test_map_filters_cells_and_colours(metrics):
     assert values(map_view.rank_by_metric(metrics, k=3).orderBy("rank"), "rank", "station_id") == [(1, "b"), (2, "a"), (3, "c")]
 
 
+def test_a_station_without_a_name_comes_last_in_a_tie(metrics):
+    tied = metrics.filter("station_id = 'a'").unionByName(metrics.filter("station_id = 'a'").selectExpr("* EXCEPT (name)", "null AS name"))
+    assert values(map_view.filtered_grid_areas(map_view.filter_station_metrics(tied), 0.02), "station_count", "busiest_station") == [(2, "B")]
+
+
 def test_leaderboards_key_figures_and_scenarios(metrics, state):
     assert values(rankings.station_leaderboard(metrics, k=2).orderBy("rank"), "station_id") == [("b",), ("a",)]
     plugs = metrics.selectExpr("network", "station_id AS connector_id", "name AS station_name", "charging_hours", "busy_hours", "1L AS cars_served")

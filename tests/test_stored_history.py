@@ -37,6 +37,15 @@ def test_continuing_a_history_equals_building_it_whole(spark, cuts):
     assert_same_rows(state.toPandas(), want.toPandas(), ["network"])
 
 
+def test_failures_before_any_success_count_once(spark):
+    attempts = "attempt_id long, network string, attempted_at timestamp, observed_at timestamp, ok boolean, response_hash string, error string"
+    tried = spark.createDataFrame([(i, "new", at(60 * i), None, False, None, "down") for i in range(6)], attempts)
+    stored = spark.createDataFrame([("new", at(180), None, 0, 4, "down", None)], "network string, last_attempt_at timestamp, last_success_at timestamp, "
+                                   "poll_count long, consecutive_failures int, last_error string, last_response_hash string")
+    after = stored_history.continued_state(stored, stored_history.attempts_after(tried, stored))
+    assert [r["consecutive_failures"] for r in after.collect()] == [6]
+
+
 def write_stored(folder, outages):
     """Made-up stored tables: one station with one connector, a superseded copy and a forgotten open row."""
     def rows(entity, extra):

@@ -32,6 +32,20 @@ def test_hours_follow_the_local_clock(spark):
     ]
 
 
+def test_clocks_may_move_by_half_an_hour(spark):
+    history = midpoints(spark, [
+        # Lord Howe sets its clocks from 2:00 to 1:30 at 15:00 UTC in April, and from 2:00 to 2:30 at 15:30 UTC in October.
+        ("l", "S", "busy", "2026-04-04 14:00:00", "2026-04-04 17:00:00"),
+        ("l", "S", "busy", "2026-10-03 14:00:00", "2026-10-03 17:00:00"),
+        ("l", "long", "busy", "2026-04-01 14:00:00", "2026-11-01 14:00:00"),
+    ])
+    rows = busy_hours.hourly_utilization(history, zones(spark, l="Australia/Lord_Howe")).orderBy("hour_start").collect()
+    got = [(str(r["hour_start"])[5:16], r["local_hour"], r["busy_hours"]) for r in rows if r["station_id"] == "S"]
+    assert got == [("04-04 14:00", 1, 1.5), ("04-04 15:30", 2, 1.0), ("04-04 16:30", 3, 0.5),
+                   ("10-03 13:30", 0, 0.5), ("10-03 14:30", 1, 1.0), ("10-03 15:30", 2, 0.5), ("10-03 16:00", 3, 1.0)]
+    assert sum(r["busy_hours"] for r in rows if r["station_id"] == "long") == 214 * 24
+
+
 def test_forecast_draws_each_hour_towards_the_station_share(spark):
     history = midpoints(spark, [
         ("u", "S", "busy", "2026-05-06 08:00:00", "2026-05-06 09:00:00"),
