@@ -2,8 +2,8 @@
 
 Unit vectors of cosine s are sqrt(2 - 2 s) apart, so close pairs can be found
 with the triangle inequality. The top level of the tree is spread over the
-cluster: every vector joins its nearest centre, and two cells are only brought
-together if their covering radii let them hold a close pair. A task then builds
+cluster: every vector joins its nearest centre, and goes to another cell only if
+that may hold a vector within reach of it. A task then builds
 a tree with halving radii over each of its two cells and walks both at once,
 skipping pairs of nodes that are too far apart and counting pairs of nodes that
 are close throughout without looking inside.
@@ -115,58 +115,53 @@ def _units(values: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _cells(vectors: DataFrame, rows: int) -> tuple[DataFrame, np.ndarray]:
-    """Each vector with its nearest centre and its distance from it, and the centres, taken from the data."""
+def cells_in_reach(x: np.ndarray, centres: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each unit vector its nearest centre, and which cells may hold vectors within ``reach`` of it.
+
+    A vector of another cell lies on that centre's side of the plane halfway
+    between both centres, so it can only be near if the plane is within reach.
+    """
+    every, squared = np.arange(len(x)), 2 - 2 * x @ centres.T
+    cell = squared.argmin(axis=1)
+    apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
+    return cell, squared - squared[every, cell][:, None] <= 2 * (reach + SLACK) * apart[cell] + SLACK
+
+
+def _cells(vectors: DataFrame, rows: int, reach: float) -> DataFrame:
+    """Each vector with the cell of its nearest centre and the other cells it must be compared with; centres come from the data."""
     wanted = int(min(MOST_CENTRES, 1 + rows // CELL_ROWS))
     picked = vectors.orderBy(F.xxhash64("first"), "first").limit(wanted).select("vector").toPandas()
     centres = _units(picked["vector"])
 
-    @F.pandas_udf("cell int, away double")
-    def nearest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("cell int, others array<int>")
+    def placed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            x = _units(batch)
-            cell = (x @ centres.T).argmax(axis=1)
-            yield pd.DataFrame({"cell": cell.astype(np.int32), "away": np.linalg.norm(x - centres[cell], axis=1)})
-
-    return vectors.withColumn("at", nearest("vector")).select("first", "copies", "vector", "at.cell", "at.away"), centres
+            cell, near = cells_in_reach(_units(batch), centres, reach)
+            near[np.arange(len(cell)), cell] = False
+            yield pd.DataFrame({"cell": cell.astype(np.int32), "others": [np.flatnonzero(n).astype(np.int32) for n in near]})
 
-
-def _cell_pairs(cells: pd.DataFrame, centres: np.ndarray, cosine: float) -> list[tuple[int, int]]:
-    """Pairs of cells, each also with itself, that can hold vectors of at least ``cosine``."""
-    ids, radius = cells["cell"].to_numpy(), cells["radius"].to_numpy()
-    c = centres[ids]
-    apart = np.sqrt(np.maximum(2 - 2 * c @ c.T, 0))
-    reach = np.sqrt(2 - 2 * cosine) + SLACK
-    i, j = np.nonzero(np.triu(apart - radius[:, None] - radius[None, :] <= reach))
-    return list(zip(ids[i].tolist(), ids[j].tolist(), strict=True))
+    return vectors.withColumn("at", placed("vector")).select("first", "copies", "vector", "at.cell", "at.others")
 
 
 def vector_links(vectors: DataFrame, cosine: float = COSINE) -> tuple[DataFrame, DataFrame]:
     """For distinct vectors (first, copies, vector): partial link counts (first, links), and links (a, b) that connect all linked ones."""
-    rows = vectors.count()
-    placed, centres = _cells(vectors, rows)
-    placed = stored(placed, "vector-cells")
-    spark = placed.sparkSession
-    cells = placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("away").alias("radius")).orderBy("cell").toPandas()
-    parts = {int(c): int(1 + n // (2 * CELL_ROWS)) for c, n in zip(cells["cell"], cells["n"], strict=True)}
-    pairs = spark.createDataFrame(_cell_pairs(cells, centres, cosine), "a int, b int")
-    split = spark.createDataFrame(list(parts.items()), "cell int, parts int")
-    # Every block of a cell meets every block of the other cell; a cell meets itself in pairs of blocks.
-    sides = pairs.select(F.col("a").alias("cell"), F.col("b").alias("other"), F.lit(0).alias("side")).union(
-        pairs.where("a <> b").select(F.col("b"), F.col("a"), F.lit(1))
-    )
-    sides = sides.join(split, "cell").join(split.select(F.col("cell").alias("other"), F.col("parts").alias("others")), "other")
-    block = F.pmod(F.xxhash64("first"), F.col("parts")).cast("int")
-    each = F.explode(F.sequence(F.lit(0), F.col("others") - 1))
-    sent = placed.select("first", "copies", "vector", "cell").join(sides, "cell").withColumn("block", block).withColumn("met", each)
-    own, alone = F.col("cell") == F.col("other"), F.col("block") == F.col("met")
+    placed = stored(_cells(vectors, vectors.count(), float(np.sqrt(2 - 2 * cosine))), "vector-cells")
+    # A vector meets its own cell and, with those of its cell that may have neighbours there, each other cell in reach.
+    met = placed.withColumn("other", F.explode(F.concat(F.array("cell"), "others"))).drop("others")
+    # One row for each two cells, of which there are at most the square of MOST_CENTRES.
+    sizes = stored(met.groupBy("cell", "other").agg((1 + F.floor(F.count("*") / (2 * CELL_ROWS))).cast("int").alias("parts")), "cell-sizes")
+    back = sizes.select(F.col("cell").alias("other"), F.col("other").alias("cell"), F.col("parts").alias("met_parts"))
+    # Every block of one side meets every block of the other; a cell meets itself in pairs of blocks.
+    sides = met.join(sizes.join(back, ["cell", "other"]), ["cell", "other"])
+    sent = sides.withColumn("block", F.pmod(F.xxhash64("first"), F.col("parts")).cast("int")).withColumn("met", F.explode(F.sequence(F.lit(0), F.col("met_parts") - 1)))
+    own, alone, side = F.col("cell") == F.col("other"), F.col("block") == F.col("met"), (F.col("cell") > F.col("other")).cast("int")
     sent = sent.select(
         "first", "copies", "vector",
-        F.when(own, (F.col("block") > F.col("met")).cast("int")).otherwise(F.col("side")).alias("side"),
+        F.when(own, (F.col("block") > F.col("met")).cast("int")).otherwise(side).alias("side"),
         (own & alone).alias("alone"),
         F.least("cell", "other").alias("c"), F.greatest("cell", "other").alias("d"),
-        F.when(own, F.least("block", "met")).when(F.col("side") == 0, F.col("block")).otherwise(F.col("met")).alias("i"),
-        F.when(own, F.greatest("block", "met")).when(F.col("side") == 0, F.col("met")).otherwise(F.col("block")).alias("j"),
+        F.when(own, F.least("block", "met")).when(side == 0, F.col("block")).otherwise(F.col("met")).alias("i"),
+        F.when(own, F.greatest("block", "met")).when(side == 0, F.col("met")).otherwise(F.col("block")).alias("j"),
     )
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
@@ -191,25 +186,30 @@ def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     Null, empty and zero vectors and those with null or non-finite components
     link with nothing. Equal vectors are compared once. ``component_id`` is the
-    smallest vec_id that links lead to, and ``kept`` marks that vector. All
-    vectors must have the same length.
+    smallest vec_id that links lead to, and ``kept`` marks that vector. Vectors
+    without a vec_id link like others; a component of such vectors alone has a
+    null ``component_id``, and all of them are kept. All vectors must have the
+    same length.
     """
     vector = F.col("embedding").cast("array<double>")
     usable = (F.size(vector) > 0) & F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(vector, lambda v: v != 0)
     digest = F.md5(F.to_json(F.struct("embedding")).cast("binary"))
-    rows = embeddings.select(
-        F.col("vec_id").cast("long"), vector.alias("vector"), F.coalesce(usable, F.lit(False)).alias("usable"), digest.alias("digest")
-    )
-    copies = rows.where("usable").groupBy("digest").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-    members = stored(rows.where("usable").select("vec_id", "digest").join(copies, "digest").drop("digest"), "vector-copies")
-    different = members.where("vec_id = first").select("first", "copies").dropDuplicates(["first"])
-    distinct = stored(rows.where("usable").select(F.col("vec_id").alias("first"), "vector").join(different, "first"), "distinct-vectors")
+    # Rows have numbers of their own, since ids may be null or repeated.
+    rows = stored(embeddings.select(
+        F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("long"), vector.alias("vector"),
+        F.coalesce(usable, F.lit(False)).alias("usable"), digest.alias("digest"),
+    ), "vectors")
+    copies = rows.where("usable").groupBy("digest").agg(F.min("row").alias("first"), F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
+    members = stored(rows.where("usable").select("row", "vec_id", "digest").join(copies, "digest").drop("digest"), "vector-copies")
+    different = members.where("row = first").drop("row", "vec_id")
+    distinct = stored(rows.where("usable").select(F.col("row").alias("first"), "vector").join(different.drop("least_id"), "first"), "distinct-vectors")
     counts, links = vector_links(distinct, cosine)
+    components = stored(connected_components(links).select(F.col("id").alias("first"), "component"), "vector-components")
+    named = components.join(different, "first").groupBy("component").agg(F.min("least_id").alias("component_id"))
     found = members.join(counts.groupBy("first").agg(F.sum("links").alias("links")), "first", "left").join(
-        connected_components(links).select(F.col("id").alias("first"), "component"), "first", "left"
-    )
-    linked = found.select(
-        "vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id")
+        components.join(named, "component"), "first", "left"
     )
+    component = F.when(F.col("component").isNull(), F.col("least_id")).otherwise(F.col("component_id"))
+    linked = found.select("vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), component.alias("component_id"))
     alone = rows.where("not usable").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return linked.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -29,6 +29,24 @@ def test_links_equal_all_pairs(spark, monkeypatch, cell_rows):
     assert all(found[1000 + i]["n_links"] == 0 and found[1000 + i]["kept"] for i in range(len(odd)))
 
 
+def test_vectors_without_an_id_link_like_others(spark):
+    a, b, c = [1.0, 0.0, 0.0], [0.99, 0.05, 0.0], [0.0, 1.0, 0.0]
+    rows = [(None, a), (7, b), (5, c), (None, [0.0, 0.99, 0.1]), (9, b), (None, [0.0, 0.0, 1.0]), (5, c)]
+    found = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [(None, 2, 7, False), (7, 2, 7, True), (9, 2, 7, False), (5, 2, 5, True), (5, 2, 5, True), (None, 2, 5, False), (None, 0, None, True)], key=str)
+
+
+def test_cells_out_of_reach_hold_no_close_vector():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(40, 6))[rng.integers(40, size=1500)] + rng.normal(size=(1500, 6)) * 0.25
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    cell, near = near_vectors.cells_in_reach(x, x[:40], reach := 0.3)
+    i, j = np.nonzero(np.linalg.norm(x[:, None] - x[None], axis=2) <= reach)
+    assert near[i, cell[j]].all()
+    assert near.mean() < 0.5
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert near_vectors.near_vectors(empty).count() == 0
