@@ -24,7 +24,7 @@ from chargeline.llm.tables import filled_id, with_null_ids
 from chargeline.llm.tokens import SPLIT, ranks
 
 #: Distinct words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 LONG_WORD = 64
 GROUP = 4096
 _NONE = 1 << 30
@@ -46,13 +46,15 @@ class Merges:
     """All pairs of ids that merge, as a sorted array of keys with the rank of each, which is also the merged id."""
 
     def __init__(self, rank: dict[bytes, int]):
-        pairs = [
+        pairs = (
             (a << 32 | b, merged)
             for piece, merged in rank.items()
             for i in range(1, len(piece))
             if (a := rank.get(piece[:i])) is not None and (b := rank.get(piece[i:])) is not None
-        ]
-        keys, merged = np.array(sorted(pairs), np.int64).reshape(-1, 2).T
+        )
+        found = np.fromiter(pairs, np.dtype([("key", np.int64), ("merged", np.int64)]))
+        found.sort(order="key")
+        keys, merged = found["key"], found["merged"]
         self.keys, self.merged = np.append(keys, -1), np.append(merged, _NONE)
         self.single = np.array([rank[bytes([b])] for b in range(256)], np.int64)
 
@@ -148,10 +150,21 @@ def _pieces(path: str) -> list[bytes]:
     return pieces
 
 
-def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
+def _encoded(texts: list[str | None], known: WordIds) -> list[bytes]:
+    words = [split(t or "") for t in texts]
+    known.learn(set().union(*words))
+    return [b"".join(map(known.__getitem__, w)) for w in words]
+
+
+def _decoded(ids: bytes, pieces: list[bytes]) -> bytes:
+    return b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+def encode(docs: DataFrame, ranks_path: str, with_decoded: bool = False) -> DataFrame:
     """``doc_id`` and the text's token ids, as little-endian unsigned 32-bit integers in one binary value.
 
-    Null texts count as empty; an empty text has no ids.
+    Null texts count as empty; an empty text has no ids. ``with_decoded`` adds
+    what ``decode`` gives for the ids, without another pass.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -159,12 +172,13 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at : at + 256]
-                words = [split(t or "") for t in part["text"]]
-                known.learn(set().union(*words))
-                ids = [b"".join(map(known.__getitem__, w)) for w in words]
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": ids})
+                found = {"doc_id": part["doc_id"].to_numpy(), "ids": _encoded(part["text"].tolist(), known)}
+                if with_decoded:
+                    found["decoded"] = [_decoded(ids, _pieces(ranks_path)) for ids in found["ids"]]
+                yield pd.DataFrame(found)
 
-    return with_null_ids(docs.select(filled_id("doc_id"), "text").mapInPandas(run, "doc_id long, ids binary"), "doc_id")
+    schema = "doc_id long, ids binary" + ", decoded binary" * with_decoded
+    return with_null_ids(docs.select(filled_id("doc_id"), "text").mapInPandas(run, schema), "doc_id")
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -172,16 +186,15 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     @F.pandas_udf("binary")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = _pieces(ranks_path)
         for batch in batches:
-            yield pd.Series([b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in batch], dtype=object)
+            yield pd.Series([_decoded(ids, _pieces(ranks_path)) for ids in batch], dtype=object)
 
     return encoded.withColumn("decoded", run("ids"))
 
 
 def bpe_round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Per document: number of tokens and digests of its ids and of the text decoded from them."""
-    return decode(encode(docs, ranks_path), ranks_path).select(
+    return encode(docs, ranks_path, with_decoded=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )

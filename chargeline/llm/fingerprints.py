@@ -8,83 +8,62 @@ how much of the shorter text the longer one contains. Built-in functions only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeline.llm.tables import stored
-
 SHINGLE_WORDS = 5
 #: Share of all hashes that is kept.
 FRACTION = 0.25
 _LARGEST = (1 << 62) - 1
-#: Ids of one range are brought together to find each document's neighbour.
-ID_RANGE = 1024
 
 
-def with_fingerprint(docs: DataFrame, text: str, name: str, fraction: float = FRACTION) -> DataFrame:
-    """``docs`` with the fingerprint of column ``text``: sorted hashes, each once.
+def _once(value: Column, use) -> Column:
+    """``use`` of a value that is worked out once, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def shingle_hashes(text: Column) -> Column:
+    """A hash of every run of five words, in order; a shorter text is one shingle, one without words has none.
 
-    Words are runs of letters and digits in lower case; a text of fewer than
-    five words is one shingle. The smallest hash is always kept, so only a text
-    without words has an empty fingerprint. Null counts as empty.
+    Words are runs of letters and digits in lower case. Null counts as empty.
     """
     words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
-    last = F.greatest(F.size("_words") - SHINGLE_WORDS, F.lit(0))
-    shingle = lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(SHINGLE_WORDS)]).bitwiseAND(F.lit(_LARGEST))
-    kept = F.filter("_hashes", lambda h: h <= F.lit(int(_LARGEST * fraction)))
-    return (
-        docs.withColumn("_words", F.transform(words, lambda w: F.xxhash64(w)))
-        .withColumn("_hashes", F.when(F.size("_words") > 0, F.transform(F.sequence(F.lit(0), last), shingle)).otherwise(F.array().cast("array<bigint>")))
-        .withColumn(name, F.array_sort(F.array_distinct(F.concat(kept, F.array_compact(F.array(F.array_min("_hashes")))))))
-        .drop("_words", "_hashes")
-    )
+
+    def hashes(w: Column) -> Column:
+        last = F.greatest(F.size(w) - SHINGLE_WORDS, F.lit(0))
+        shingle = lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(SHINGLE_WORDS)]).bitwiseAND(F.lit(_LARGEST))
+        return F.when(F.size(w) > 0, F.transform(F.sequence(F.lit(0), last), shingle)).otherwise(F.array().cast("array<bigint>"))
+
+    return _once(F.transform(words, lambda w: F.xxhash64(w)), hashes)
 
 
-def containment(a: str, b: str) -> Column:
-    """Estimated share of the smaller of two documents that the other contains; 1 for two empty ones."""
+def fingerprint(text: Column, fraction: float = FRACTION) -> Column:
+    """The text's shingle hashes below the threshold, sorted, each once. A short text may have none."""
+    return F.array_sort(F.array_distinct(F.filter(shingle_hashes(text), lambda h: h <= F.lit(int(_LARGEST * fraction)))))
+
+
+def _contained(a: Column, b: Column) -> Column:
     smaller = F.least(F.size(a), F.size(b))
     return F.when(F.size(a) + F.size(b) == 0, 1.0).when(smaller == 0, 0.0).otherwise(F.size(F.array_intersect(a, b)) / smaller)
 
 
-def ranges_with_next(docs: DataFrame) -> tuple[DataFrame, WindowSpec]:
-    """``docs`` in ranges of ``doc_id``, each followed by the first document of the next range in descending order.
+def containment(text: str, marks: str, other_text: str, other_marks: str) -> Column:
+    """Share of the smaller of two texts' shingles that the other has: estimated from their fingerprints.
 
-    Returns the rows and the window over them in which F.lead gives the next
-    document; the first document follows the last. Rows with ``_guest`` set are
-    the copies from the next range and are to be dropped afterwards. Only one
-    document of each range is copied, so no task sees all documents.
+    If either fingerprint is empty, all shingles are compared, so the share is
+    exact. It is 1 for two texts without words, and 0 for one against another.
     """
-    place = F.coalesce(F.floor(F.col("doc_id") / ID_RANGE), F.lit(-(1 << 62))).alias("_range")
-    order = Window.orderBy(F.desc("_range"))
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    heads = docs.groupBy(place).agg(F.max("doc_id").alias("doc_id"))
-    heads = heads.select("_range", F.coalesce(F.lead("doc_id").over(order), F.first("doc_id").over(everything)).alias("doc_id"))
-    # Stored, so that its size is known and the documents need not move to be joined to it while it is small.
-    guests = docs.join(stored(heads, "range-heads"), "doc_id").dropDuplicates(["_range"])
-    rows = docs.select("*", place, F.lit(False).alias("_guest")).unionByName(guests.withColumn("_guest", F.lit(True)))
-    return rows, Window.partitionBy("_range").orderBy("_guest", F.desc_nulls_last("doc_id"))
-
+    exact = _once(
+        F.struct(F.array_distinct(shingle_hashes(F.col(text))).alias("a"), F.array_distinct(shingle_hashes(F.col(other_text))).alias("b")),
+        lambda both: _contained(both["a"], both["b"]),
+    )
+    return F.when((F.size(marks) == 0) | (F.size(other_marks) == 0), exact).otherwise(_contained(F.col(marks), F.col(other_marks)))
 
-def as_text(fingerprint: str) -> Column:
-    return F.array_join(F.transform(fingerprint, lambda h: F.hex(h)), ",")
 
+def with_fingerprint(docs: DataFrame, text: str, name: str, fraction: float = FRACTION) -> DataFrame:
+    """``docs`` with the fingerprint of column ``text``. Equal texts have equal fingerprints."""
+    return docs.withColumn(name, fingerprint(F.col(text), fraction))
 
-def edited_fingerprints(docs: DataFrame) -> DataFrame:
-    """Compare every document with an edited version of itself and with the next document.
 
-    The edit replaces the last third of the text by the beginning of the next
-    document in descending order of ``doc_id``.
-    """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    rows, following = ranges_with_next(texts)
-    marked = with_fingerprint(rows.withColumn("next_text", F.lead("text").over(following)), "text", "marks")
-    pairs = marked.withColumn("next_marks", F.lead("marks").over(following)).where(~F.col("_guest"))
-    n = F.char_length("text")
-    third = F.floor(n / 3).cast("int")
-    edited = pairs.withColumn("edited", F.concat(F.substring("text", F.lit(1), n - third), F.substring("next_text", F.lit(1), third)))
-    both = with_fingerprint(edited, "edited", "edited_marks")
-    return both.select(
-        "doc_id", n.cast("long").alias("n_chars"), F.sha2(F.encode("edited", "utf-8"), 256).alias("edited_sha256"),
-        as_text("marks").alias("fingerprint"), as_text("edited_marks").alias("edited_fingerprint"),
-        containment("marks", "edited_marks").alias("near_edited"), containment("marks", "next_marks").alias("near_next"),
-    )
+def as_text(marks: str) -> Column:
+    return F.array_join(F.transform(marks, lambda h: F.hex(h)), ",")

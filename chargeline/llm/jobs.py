@@ -68,8 +68,9 @@ def deduplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited version, and how alike they are."""
-    return fingerprints.edited_fingerprints(read_table(spark, data_dir, "documents"))
+    """The fingerprint of every document, from which likenesses can be estimated."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return fingerprints.with_fingerprint(docs, "text", "fingerprint").drop("text")
 
 
 def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:

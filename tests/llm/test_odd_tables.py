@@ -37,7 +37,7 @@ def test_every_document_comes_back_once(odd_docs, odd_labels):
     assert ids(licenses.license_report(odd_docs)) == want
     assert ids(bpe.bpe_round_trip(odd_docs, path)) == want
     assert ids(packing.packed_documents(odd_docs, path)) == want
-    assert ids(fingerprints.edited_fingerprints(odd_docs)) == want
+    assert ids(fingerprints.with_fingerprint(odd_docs, "text", "f")) == want
 
 
 def test_near_duplicates_of_odd_rows(odd_docs):

@@ -200,17 +200,36 @@ def test_headings_that_all_articles_share_stay(spark):
     assert {r["text"] for r in found} == {f"Daily report\n\nMethod\n\nStory {i}" for i in range(12)}
 
 
-def test_fingerprints_follow_the_next_document(spark):
-    texts = [invented(40 + i, i) for i in range(30)] + ODD_TEXTS
-    rows = {r["doc_id"]: r for r in fingerprints.edited_fingerprints(docs(spark, texts, first=1010)).collect()}
-    ids = sorted(rows, reverse=True)
-    for k, i in enumerate(ids):
-        text, after = texts[i - 1010] or "", texts[ids[(k + 1) % len(ids)] - 1010] or ""
-        third = len(text) // 3
-        edited = text[: len(text) - third] + after[:third]
-        assert rows[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest() and rows[i]["n_chars"] == len(text)
-    assert rows[1040 + 3]["fingerprint"] == rows[1040 + 9]["fingerprint"]
-    assert fingerprints.edited_fingerprints(docs(spark, [])).count() == 0
+def shingle_set(text):
+    words = re.findall(r"[^\W_]+", (text or "").lower())
+    return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
+
+
+def test_fingerprints_estimate_containment(spark):
+    long = invented(3000, 1)
+    pairs = [(long, " ".join(long.split()[:1500]) + " " + invented(300, 2)), (long, invented(3000, 3)), ("", None), ("", "one"), ("a b c", "A, b. C!")]
+    # Short texts often have no hash below the threshold; then the share is exact.
+    pairs += [(" ".join(long.split()[i : i + 7]), " ".join(long.split()[i + 2 : i + 2 + n])) for i, n in enumerate([5, 6, 7, 8] * 20)]
+    df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "doc_id long, a text, b text".replace("text", "string"))
+    df = fingerprints.with_fingerprint(fingerprints.with_fingerprint(df, "a", "x"), "b", "y").withColumn("near", fingerprints.containment("a", "x", "b", "y"))
+    exact = 0
+    for r in df.collect():
+        a, b = map(shingle_set, pairs[r["doc_id"]])
+        want = len(a & b) / min(len(a), len(b)) if a and b else float(not a and not b)
+        assert r["x"] == sorted(set(r["x"])) and len(r["x"]) <= len(a)
+        if not r["x"] or not r["y"]:
+            exact += 1
+            assert r["near"] == pytest.approx(want)
+        elif min(len(a), len(b)) > 500:
+            assert r["near"] == pytest.approx(want, abs=0.08)
+    assert exact > 20
+
+
+def test_the_union_of_fingerprints_is_that_of_both_texts(spark):
+    a, b = invented(400, 4), invented(10, 5)
+    found = [set(r["f"]) for r in fingerprints.with_fingerprint(docs(spark, [a, b, f"{a} {b}"]), "text", "f").orderBy("doc_id").collect()]
+    # Only the four shingles over the seam are new.
+    assert found[0] | found[1] <= found[2] and len(found[2] - found[0] - found[1]) <= 4
 
 
 def test_near_duplicates_equal_brute_force(spark):
