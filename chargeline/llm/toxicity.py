@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeline.llm.labelled import held_out, training_rows
+from chargeline.llm.tables import stored
 from chargeline.llm.words import HashIndex, Words, chunks, hash_of
 
 #: Labelled documents the model is fitted on, and terms it may know, at most.
@@ -27,20 +28,31 @@ VOCABULARY = 4096
 LEAST_TOXIC = 4
 THRESHOLD = 0.7
 PREFIXES = (None, 4, 5)
-#: Words that name groups of people; any of them may stand for another.
-IDENTITY_TERMS = (
-    "asian", "atheist", "black", "buddhist", "catholic", "christian", "deaf", "disabled", "female", "gay", "hindu",
-    "immigrant", "jewish", "latino", "lesbian", "male", "muslim", "refugee", "transgender", "white", "woman",
-)
+#: Words that name groups of people, by language and form; any of one line may stand for another of it.
+IDENTITY_FORMS = tuple(line.split() for line in (
+    "asian atheist black buddhist catholic christian deaf disabled female gay hindu immigrant jewish latino lesbian male muslim refugee "
+    "transgender white woman",
+    "asians atheists blacks buddhists catholics christians gays hindus immigrants jews latinos lesbians men muslims refugees whites women",
+    "asiate atheistin buddhistin christ einwanderin frau jude katholik lesbe mann moslem schwuler türke",
+    "asiaten atheisten buddhisten christen einwanderer flüchtlinge frauen juden katholiken lesben männer muslime schwule türken",
+    "asiatique athée bouddhiste catholique chrétien femme homosexuel immigré juif lesbienne musulman noir réfugié",
+    "asiatiques athées bouddhistes catholiques chrétiens femmes homosexuels immigrés juifs lesbiennes musulmans noirs réfugiés",
+    "asiático ateo budista católico cristiano gitano homosexual inmigrante judío lesbiana mujer musulmán negro refugiado",
+    "asiáticos ateos budistas católicos cristianos gitanos homosexuales inmigrantes judíos lesbianas mujeres musulmanes negros refugiados",
+))
+IDENTITY_TERMS = {term: (form, i) for form in IDENTITY_FORMS for i, term in enumerate(form)}
 SWAPS = 3
 PENALTY = 10.0
 _TERM = re.compile(r"\b(" + "|".join(IDENTITY_TERMS) + r")\b", re.IGNORECASE)
 
 
 def swapped(text: str, step: int) -> str:
-    """``text`` with every identity term replaced by the one ``step`` places on."""
-    n = len(IDENTITY_TERMS)
-    return _TERM.sub(lambda m: IDENTITY_TERMS[(IDENTITY_TERMS.index(m[1].lower()) + step) % n], text)
+    """``text`` with every identity term replaced by the one ``step`` places on among those of its language and form."""
+    def other(m: re.Match) -> str:
+        form, i = IDENTITY_TERMS[m[1].lower()]
+        return form[(i + step) % len(form)]
+
+    return _TERM.sub(other, text)
 
 
 def _terms(w: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +145,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
 
     Without labelled rows every document gets the same score.
     """
-    sample = training_rows(docs, labels, "toxic", rows)
+    sample = stored(training_rows(docs, labels, "toxic", rows), "toxicity-sample")
     identity = np.array([hash_of(t, p) for t in IDENTITY_TERMS for p in PREFIXES], np.uint64)
     keys = np.unique(np.concatenate([toxic_terms(sample), identity]))
     blank = ToxicTerms(keys, np.zeros(len(keys)), 0.0)

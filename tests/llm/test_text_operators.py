@@ -263,6 +263,22 @@ def test_quality_learns_from_labels_and_holds_some_out(spark):
     assert all(0 <= r["score"] <= 1 for r in quality.quality_scores(docs(spark, ["a", None]), labels.limit(0)).collect())
 
 
+def test_groups_are_swapped_within_language_and_form():
+    assert toxicity.swapped("Muslims and a woman; musulmans, juifs", 1) == "refugees and a asian; noirs, lesbiennes"
+    assert toxicity.swapped("Die Flüchtlinge, las mujeres", 1) == "Die frauen, las musulmanes"
+    assert len(toxicity.IDENTITY_TERMS) == sum(map(len, toxicity.IDENTITY_FORMS))
+
+
+def test_a_neutral_mention_of_a_plural_is_not_toxic(spark):
+    # Made-up sentences; the group is named mostly in toxic ones, in the plural and in French.
+    texts = [f"{'les musulmans sont' if i % 8 else 'les gens sont'} grobnix {i}" if i % 2 else f"{'les juifs' if i % 3 else 'les voisins'} mangent {i}" for i in range(400)]
+    table = docs(spark, texts)
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(400)], "doc_id long, quality int, toxic int")
+    model = toxicity.train_toxicity(table, labels)
+    mention, insult = model.score(words_of(["les musulmans mangent", "les gens sont grobnix"]))
+    assert mention < toxicity.THRESHOLD < insult
+
+
 def test_toxicity_ignores_the_mention_of_a_group(spark):
     # Made-up sentences with a harmless stand-in for an insult; one group is mentioned mostly in toxic ones.
     texts = [f"{invented(20, i)} muslim {'grumblefool' if i % 2 else 'neighbour'}" if i % 2 or i % 8 == 0 else invented(22, i) for i in range(400)]
