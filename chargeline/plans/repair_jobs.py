@@ -88,14 +88,13 @@ def repair_outages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out_dir = out_dir or new_output_dir(spark, "outage_repair")
     r = Repair(spark, data_dir, audit_path)
     write_parquet(r.violations, join_path(out_dir, "rejections"))
-    connectors = r.connectors().checkpoint(eager=True)
-    write_parquet(connectors, join_path(out_dir, "connector_intervals"), ["network"])
+    connectors = write_and_read(r.connectors(), join_path(out_dir, "connector_intervals"), ["network"])
     write_parquet(r.stations(), join_path(out_dir, "station_intervals"), ["network"])
     write_parquet(repair.verify_repair(r.a.connector_intervals, connectors, r.valid),
                   join_path(out_dir, "verification"))
     audit = repair.audit_rows(r.rows, r.unrecorded, repaired_at)
     audit.write.mode("append").parquet(audit_path)
-    return spark.read.parquet(join_path(out_dir, "connector_intervals")).select(*repair.REPAIRED_COLUMNS)
+    return connectors.select(*repair.REPAIRED_COLUMNS)
 
 
 def verify_repair(spark: SparkSession, data_dir: str) -> DataFrame:

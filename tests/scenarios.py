@@ -1,8 +1,8 @@
 """Tiny stored tables written from compact poll scripts for scenario tests.
 
 A script is a list of ``(seconds, code)`` or ``(seconds, code, battery)`` polls
-of one network with one station ('S1') holding one DC connector ('C1', 120 kW,
-price 100). A code of None means the poll succeeded but the connector was
+of one network with one station ('S1') holding one DC connector ('C1', 48 kW,
+price 7.5). A code of None means the poll succeeded but the connector was
 absent. Times count from 2026-05-04 00:00:00 UTC.
 """
 
@@ -50,8 +50,8 @@ OUTAGE_SCHEMA = pa.schema([("gap_id", pa.string()), ("network", pa.string()), ("
                            ("ended_at", TS), ("reason", pa.string()), ("reported_at", TS)])
 
 
-def write_script(script, failures=(), outages=(), latitude=40.1, station_name="Station One",
-                 power_kw=120.0) -> str:
+def write_script(script, failures=(), outages=(), latitude=-33.4, station_name="Station One",
+                 power_kw=48.0) -> str:
     """Write the stored tables for one script into a fresh folder and return it."""
     folder = tempfile.mkdtemp(prefix="scenario-", dir=os.environ.get("TMPDIR", "/tmp"))
     polls, stations, connectors = [], [], []
@@ -62,12 +62,12 @@ def write_script(script, failures=(), outages=(), latitude=40.1, station_name="S
         polls.append(dict(attempt_id=i, network=NETWORK, attempted_at=t, observed_at=t, ok=True, http_status=200,
                           error=None, response_hash=f"h{i}", landed_at=t))
         stations.append(dict(attempt_id=i, network=NETWORK, observed_at=t, station_id="S1", name=station_name,
-                             address="1 Test Road", phone=None, latitude=latitude, longitude=44.5, is_public=True,
+                             address="1 Test Road", phone=None, latitude=latitude, longitude=150.2, is_public=True,
                              source_status_code="1"))
         if code is not None:
             connectors.append(dict(attempt_id=i, network=NETWORK, observed_at=t, station_id="S1", item_pos=0,
                                    connector_id="C1", evse_id="E1", connector_number=1, connector_type="CCS2",
-                                   connector_type_group="DC", power_kw=power_kw, price=100.0, status_code=code,
+                                   connector_type_group="DC", power_kw=power_kw, price=7.5, status_code=code,
                                    status_description=None, state_of_battery=battery, is_preparing=False))
     for j, seconds in enumerate(failures, start=1000):
         t = at(seconds)

@@ -1,4 +1,4 @@
-"""Hand-worked scenarios of one station with one DC connector (120 kW, price 100)."""
+"""Hand-worked scenarios of one station with one DC connector (48 kW, price 7.5)."""
 
 import os
 
@@ -49,9 +49,9 @@ def test_midpoint_hours_energy_and_revenue(spark):
     (st,) = rows(a.station_analytics)
     assert st["busy_hours"] == pytest.approx(60 / HOUR, abs=1e-6)
     assert st["charging_hours"] == pytest.approx(60 / HOUR, abs=1e-6)
-    assert st["rated_energy_ceiling_kwh"] == pytest.approx(2.0, abs=1e-6)
-    assert st["rated_power_revenue_ceiling"] == pytest.approx(200.0, abs=1e-6)
-    assert st["scenario_revenue"] == pytest.approx(100.0, abs=1e-6)
+    assert st["rated_energy_ceiling_kwh"] == pytest.approx(0.8, abs=1e-6)
+    assert st["rated_power_revenue_ceiling"] == pytest.approx(6.0, abs=1e-6)
+    assert st["scenario_revenue"] == pytest.approx(3.0, abs=1e-6)
     busy = [r for r in rows(a.station_midpoints, "first_observed_at") if r["status"] == "busy"]
     assert busy[0]["transition_uncertainty_minutes"] == pytest.approx(0.5)
 
@@ -100,7 +100,7 @@ def test_one_hour_window(spark):
     (m,) = rows(map_jobs.windowed_station_metrics(spark, d, hours=1))
     assert m["busy_hours"] == pytest.approx(45 / HOUR, abs=1e-6)
     assert m["busy_percent"] == pytest.approx(0.75, abs=1e-6)
-    assert m["scenario_revenue"] == pytest.approx(75.0, abs=1e-6)
+    assert m["scenario_revenue"] == pytest.approx(2.25, abs=1e-6)
 
 
 def test_gap_threshold_is_strict(spark):
