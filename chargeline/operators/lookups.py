@@ -50,6 +50,18 @@ def _count_by_network(df: DataFrame, name: str) -> DataFrame:
     return df.groupBy("network").agg(F.count("*").alias(name))
 
 
+def data_health(as_of) -> tuple[Column, Column, Column]:
+    """(age in seconds, whether it is stale, health) of a network's data, from last_success_at and last_error."""
+    age = seconds_between(F.col("last_success_at"), as_of_literal(as_of))
+    stale = F.col("last_success_at").isNull() | (age > STALE_AFTER_SECONDS)
+    health = (
+        F.when(F.col("last_success_at").isNull(), "initializing")
+        .when(stale | F.col("last_error").isNotNull(), "degraded")
+        .otherwise("healthy")
+    )
+    return age, stale, health
+
+
 def collector_health(
     state: DataFrame,
     current_stations: DataFrame,
@@ -72,13 +84,7 @@ def collector_health(
         "network", F.col("gap_id").alias("latest_gap_id"), F.col("ended_at").alias("latest_gap_ended_at")
     )
     h = h.join(last, "network", "left")
-    age = seconds_between(F.col("last_success_at"), as_of_literal(as_of))
-    stale = F.col("last_success_at").isNull() | (age > STALE_AFTER_SECONDS)
-    health = (
-        F.when(F.col("last_success_at").isNull(), "initializing")
-        .when(stale | F.col("last_error").isNotNull(), "degraded")
-        .otherwise("healthy")
-    )
+    age, stale, health = data_health(as_of)
     return h.select(
         "network", "last_attempt_at", "last_success_at", "poll_count", "consecutive_failures", "last_error",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
