@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from chargeline.functions.mathcols import zero_if_null
 from chargeline.functions.timecols import MICROS_PER_HOUR, micros
 from chargeline.operators.midpoint import estimated_start
+from chargeline.operators.neighbours import with_neighbour
 
 
 def _days(first: Column, last: Column) -> Column:
@@ -43,6 +44,27 @@ def in_days(by_day: DataFrame, last_day: dt.date, since: Column | None = None, u
     return rows.filter(~F.col("runs_on") | (F.col("day") == final)).drop("day", "runs_on")
 
 
+def days_touched(intervals: DataFrame, last_day: dt.date) -> DataFrame:
+    """The ``day`` of every copy that ``intervals_by_day`` makes of the intervals."""
+    return intervals_by_day(intervals, last_day).select("day")
+
+
+def alive_on(by_day: DataFrame, chosen: Sequence[dt.date], keys: Sequence[str]) -> DataFrame:
+    """Each interval that touches one of the chosen days, once."""
+    return by_day.filter(F.col("day").isin(list(chosen))).drop("day", "runs_on").dropDuplicates([*keys, "started_at"])
+
+
+def with_previous_confirmed(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``intervals`` with ``prev_confirmed_at`` as it is after a repair.
+
+    Intervals whose predecessor is not among them keep what they had.
+    """
+    before = with_neighbour(intervals, keys, "started_at", ["last_confirmed_at", "ended_at"], "previous", "_before_")
+    follows = F.col("_before_ended_at") == F.col("started_at")
+    confirmed = F.when(follows, F.col("_before_last_confirmed_at")).otherwise(F.col("prev_confirmed_at"))
+    return before.withColumn("prev_confirmed_at", confirmed).select(*intervals.columns)
+
+
 def _pieces(midpoints: DataFrame) -> DataFrame:
     """Midpoint rows cut at midnight; ``first`` marks the piece that counts as the event."""
     start, end = F.col("estimated_started_at"), F.col("estimated_ended_at")

@@ -4,20 +4,24 @@ The folder holds
 
 * ``connector_intervals`` and ``station_intervals`` by day (see ``operators.days``),
 * ``connector_days`` and ``station_days``, sums per entity and day,
-* ``state``, ``gaps``, ``current_connectors`` and ``current_stations``.
+* ``state``, ``gaps``, ``current_connectors`` and ``current_stations``,
+* ``revisions``: days written anew since, and ``revised_days``, which names the
+  revision that counts for each of them. Files once written never change.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Iterable
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chargeline.operators import days, map_view, midpoint, utilization
 from chargeline.plans.feed_a import FeedA
-from chargeline.plans.io import join_path, write_parquet
+from chargeline.plans.io import join_path, read_if_written, write_parquet
 from chargeline.session import new_output_dir
 
 INTERVALS = ("connector_intervals", "station_intervals")
@@ -30,6 +34,22 @@ def last_day(state: DataFrame) -> dt.date | None:
     return state.agg(F.to_date(F.max("last_success_at"))).first()[0]
 
 
+class Revision:
+    """Days of a stored history written anew; they count once the revision is published."""
+
+    def __init__(self, spark: SparkSession, history_dir: str, number: int):
+        self.spark, self.history_dir, self.number = spark, history_dir, number
+        self.folder = f"{number:06d}-{uuid.uuid4().hex[:12]}"
+
+    def path(self, *parts: str) -> str:
+        return join_path(self.history_dir, "revisions", self.folder, *parts)
+
+    def publish(self, revised: Iterable[dt.date]) -> None:
+        rows = [(day, self.number, self.folder) for day in revised]
+        table = self.spark.createDataFrame(rows, "day date, number int, folder string").coalesce(1)
+        table.write.mode("append").parquet(join_path(self.history_dir, "revised_days"))
+
+
 class StoredFeedA(FeedA):
     """The feed-A tables as an earlier ``store_history`` wrote them.
 
@@ -40,8 +60,31 @@ class StoredFeedA(FeedA):
         super().__init__(spark, data_dir)
         self.history_dir, self.since, self.until_at = history_dir, since, until
 
+    @cached_property
+    def revised_days(self) -> list[Row]:
+        """(day, number, folder) of every published revision; a row per revised day."""
+        published = read_if_written(self.spark, join_path(self.history_dir, "revised_days"))
+        return [] if published is None else published.collect()
+
     def stored(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(join_path(self.history_dir, name))
+        """One stored table, with every day as its latest revision left it."""
+        rows = self.spark.read.parquet(join_path(self.history_dir, name))
+        newest = {r["day"]: r["folder"] for r in sorted(self.revised_days, key=lambda r: r["number"])}
+        if not newest or name not in (*INTERVALS, *SUMS):
+            return rows
+        current = rows.filter(~F.col("day").isin(list(newest)))
+        for folder in set(newest.values()):
+            revised = self.spark.read.schema(rows.schema).parquet(join_path(self.history_dir, "revisions", folder, name))
+            current = current.unionByName(revised.filter(F.col("day").isin([day for day, f in newest.items() if f == folder])))
+        return current
+
+    def revision_tables(self, name: str) -> DataFrame | None:
+        """The table of that name from all published revisions together."""
+        folders = {r["folder"] for r in self.revised_days}
+        return self.spark.read.parquet(*[join_path(self.history_dir, "revisions", f, name) for f in folders]) if folders else None
+
+    def new_revision(self) -> Revision:
+        return Revision(self.spark, self.history_dir, 1 + max((r["number"] for r in self.revised_days), default=0))
 
     def intervals(self, name: str, since: Column | None, until: Column | None) -> DataFrame:
         rows = self.stored(name)

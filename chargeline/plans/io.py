@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,6 +32,18 @@ def read_parquet(spark: SparkSession, path: str, like: DataFrame | None = None)
     return out.select(*like.columns) if like is not None else out
 
 
+def read_if_written(spark: SparkSession, path: str | None) -> DataFrame | None:
+    """The table at ``path``, or None where nothing has been written yet."""
+    if not path:
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet and return the written table, in ``df``'s column order."""
     write_parquet(df, path, partition_by)

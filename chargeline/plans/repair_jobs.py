@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chargeline.operators import repair, stored_history
+from chargeline.operators import days, midpoint, repair, stored_history
 from chargeline.operators.history import STATION_INTERVAL_COLUMNS
 from chargeline.plans.feed_a import FeedA
-from chargeline.plans.io import join_path, write_and_read, write_parquet
+from chargeline.plans.history_store import StoredFeedA
+from chargeline.plans.io import join_path, read_if_written, write_and_read, write_parquet
 from chargeline.plans.lookup_jobs import DEFAULT_AS_OF
 from chargeline.session import new_output_dir, shared_dir, use_utc
 from chargeline.sources.tables import Tables
 
+# The stored interval tables, each with the column that names its entity.
+STORED_ENTITIES = {"station_intervals": "station_id", "connector_intervals": "connector_id"}
+
 
 def _outages(a: FeedA) -> DataFrame:
     return repair.distinct_outages(a.tables.outage_reports)
@@ -40,17 +44,6 @@ def _audit_of(spark: SparkSession, data_dir: str) -> str:
     return join_path(shared_dir(spark), "outage_audits", uuid.uuid5(uuid.NAMESPACE_URL, data_dir).hex)
 
 
-def _existing_audit(spark: SparkSession, audit_path: str | None) -> DataFrame | None:
-    if not audit_path:
-        return None
-    try:
-        return spark.read.parquet(audit_path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 class Repair:
     """One application of the filed outages to freshly built histories.
 
@@ -67,7 +60,7 @@ class Repair:
         rows = repair.history_rows(self.a.station_intervals, self.a.connector_intervals)
         self.violations = repair.validate_outages(rows, self.outages).checkpoint(eager=True)
         self.valid = repair.valid_outages(self.outages, self.violations).checkpoint(eager=True)
-        audit = _existing_audit(spark, audit_path)
+        audit = read_if_written(spark, audit_path)
         self.unrecorded = repair.valid_outages(self.outages, self.violations, audit) if audit is not None else self.valid
         self.rows = rows
 
@@ -121,7 +114,7 @@ def station_repair(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     rows = repair.history_rows(before["station_id"], before["connector_id"])
     outages = repair.distinct_outages(tables.stored_outages)
     rejected = write_and_read(repair.validate_outages(rows, outages), join_path(out_dir, "rejections"))
-    valid = repair.valid_outages(outages, rejected, _existing_audit(spark, audit_path))
+    valid = repair.valid_outages(outages, rejected, read_if_written(spark, audit_path))
     valid = write_and_read(valid, join_path(out_dir, "applied"))
     repaired = {}
     for entity, split in (("station_id", repair.repair_station_history), ("connector_id", repair.repair_connector_history)):
@@ -130,3 +123,47 @@ def station_repair(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         write_parquet(check, join_path(out_dir, "verification", entity))
     repair.audit_rows(rows, valid, repaired_at).write.mode("append").parquet(audit_path or join_path(out_dir, "audit"))
     return repaired["station_id"].select(*STATION_INTERVAL_COLUMNS)
+
+
+def repair_stored_days(spark: SparkSession, data_dir: str, history_dir: str, repaired_at: str = DEFAULT_AS_OF) -> DataFrame:
+    """Apply valid outages to a history that ``store_history`` keeps by day; returns their audit rows.
+
+    Only days that hold a split interval are written anew, as a revision beside the
+    others. Outages are checked against the intervals of their own days, and those
+    of earlier revisions are left out. One repair may run at a time.
+    """
+    a = StoredFeedA(use_utc(spark), data_dir, history_dir)
+    audits = a.revision_tables("audit")
+    new = repair.distinct_outages(a.tables.outage_reports)
+    if audits is not None:
+        new = new.join(audits.select("gap_id").distinct(), "gap_id", "left_anti")
+    revision = a.new_revision()
+    outages = write_and_read(new, revision.path("outages"))
+    covered = outages.select(F.explode(F.sequence(F.to_date(F.least("g0", "g1")), F.to_date(F.greatest("g0", "g1")))).alias("day"))
+    outage_days = [r["day"] for r in covered.distinct().collect()]
+
+    def alive(table: str, entity: str, on: list) -> DataFrame:
+        return days.alive_on(a.stored(table), on, ["network", entity])
+
+    stations, connectors = (alive(table, entity, outage_days) for table, entity in STORED_ENTITIES.items())
+    rows = repair.history_rows(stations, connectors)
+    rejected = write_and_read(repair.validate_outages(rows, outages), revision.path("rejections"))
+    valid = write_and_read(repair.valid_outages(outages, rejected), revision.path("applied"))
+    audit = write_and_read(repair.audit_rows(rows, valid, repaired_at), revision.path("audit"))
+
+    touched = set()
+    for split in (stations, connectors):
+        hit = repair.with_near_outages(split, valid).filter(repair.spans(F.col("g0"), F.col("g1")))
+        touched |= {r["day"] for r in days.days_touched(hit, a.last_day).distinct().collect()} if a.last_day else set()
+    if touched:
+        changed = F.col("day").isin(list(touched))
+        for (table, entity), split, sums, history, by_day in zip(
+            STORED_ENTITIES.items(), (repair.repair_station_history, repair.repair_connector_history), ("station_days", "connector_days"),
+            (midpoint.station_midpoint_history, midpoint.connector_midpoint_history), (days.station_days, days.connector_days),
+        ):
+            repaired = days.with_previous_confirmed(split(alive(table, entity, list(touched)), valid), ["network", entity])
+            repaired = write_and_read(repaired, revision.path("repaired", table))
+            write_parquet(days.intervals_by_day(repaired, a.last_day).filter(changed), revision.path(table), ["day", "runs_on"])
+            write_parquet(by_day(history(repaired, a.state)).filter(changed), revision.path(sums), ["day"])
+        revision.publish(touched)
+    return audit
