@@ -81,7 +81,7 @@ def recent_report(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
     out_dir = out_dir or new_output_dir(spark, "recent_report")
     a = _feed(spark, data_dir, history_dir, as_of, hours)
     if not history_dir:
-        a.materialize("timeline", "state", "connector_obs", "station_obs", "connector_runs")
+        a.materialize("timeline", "state", "connector_runs")
     rows = _recent(a, as_of, hours).checkpoint(eager=True)
     pieces = recent.split_by_tariff(rows, time_zone, night_start_hour, night_end_hour, day_price, night_price,
                                     include_open=price_open_intervals)
