@@ -67,3 +67,20 @@ def test_packed_snapshots_give_the_same_history(spark, shuffled_ids):
     attrs = observations.STATION_ATTRIBUTE_COLUMNS
     last = packed.last_changes(packed.packed_stations(stations, connectors, attrs), timeline, ["network", "station_id"], [*attrs, "derived_status"])
     assert _same(current.current_stations(last), current.current_stations(seen))
+
+
+def test_connectors_pack_alike_wherever_a_poll_lists_them(spark):
+    """Made-up polls in which every other one lists a station more, which moves the connectors after it."""
+    rows = [(64 + poll, "a", f"c{c}", 10 + c + poll % 2, "1") for poll in range(64) for c in range(20)]
+    far, near = (70, "a", "c3", 1013, "2"), (71, "a", "c3", 15, "4")
+    schema = "attempt_id long, network string, connector_id string, item_pos int, status_code string"
+
+    def codes(extra):
+        found = packed.packed_connectors(spark.createDataFrame(rows + extra, schema), ["status_code"]).collect()
+        seen = {(r["status_code"], 64 + bit) for r in found if r["connector_id"] == "c3" for bit in range(64) if r["seen"] >> bit & 1}
+        return len(found), sorted(x for x in seen if x[0] != "1"), len(seen)
+
+    assert codes([]) == (20, [], 64)
+    assert codes([far]) == (21, [("2", 70)], 64)
+    # Another row of the same poll, close by: the larger position counts, here the repeat's.
+    assert codes([far, near])[1:] == ([("2", 70), ("4", 71)], 64)
