@@ -60,6 +60,9 @@ def test_packed_snapshots_give_the_same_history(spark, shuffled_ids):
     attrs = current.CONNECTOR_ATTRIBUTE_COLUMNS
     last = packed.last_changes(packed.packed_connectors(connectors, attrs), timeline, KEYS, attrs)
     assert _same(current.current_connectors(last), current.current_connectors(every))
+    newest = packed.since_last_change(connectors, timeline, KEYS, attrs)
+    last = packed.last_changes(packed.packed_connectors(newest, attrs), timeline, KEYS, attrs)
+    assert _same(current.current_connectors(last), current.current_connectors(every))
 
     seen = observations.station_observations(stations, every, attempts, timeline)
     turns = packed.turning_points(packed.packed_stations(stations, connectors), timeline, ["network", "station_id"], "derived_status")
@@ -84,3 +87,13 @@ def test_connectors_pack_alike_wherever_a_poll_lists_them(spark):
     assert codes([far]) == (21, [("2", 70)], 64)
     # Another row of the same poll, close by: the larger position counts, here the repeat's.
     assert codes([far, near])[1:] == ([("2", 70), ("4", 71)], 64)
+
+
+def test_old_snapshots_are_left_out_of_the_latest_values(spark):
+    """Made-up polls of one connector that last changes in the tenth of twenty words, and of one that never does."""
+    at = "timestamp_seconds(1777852800 + 60 * id)"
+    timeline = polls.poll_timeline(spark.range(64 * 20).selectExpr("id attempt_id", "'a' network", f"{at} observed_at", "true ok"))
+    rows = spark.range(64 * 20).selectExpr("id attempt_id", "'a' network", f"{at} observed_at", "explode(array('x', 'y')) connector_id", "id").selectExpr(
+        "*", "if(connector_id = 'x' AND id >= 600, 2, 1) price")
+    kept = packed.since_last_change(rows, timeline, KEYS, ["price"]).groupBy("connector_id").agg({"id": "min"}).collect()
+    assert dict(map(tuple, kept)) == {"x": 576, "y": 0}
