@@ -54,6 +54,8 @@ def test_packed_snapshots_give_the_same_history(spark, shuffled_ids):
     every = observations.timeline_connector_observations(connectors, timeline)
     turns = packed.turning_points(packed.packed_connectors(connectors, history.CONNECTOR_RUN_COLUMNS), timeline, KEYS, "status_code", "state_of_battery")
     assert _same(history.connector_runs(turns, timeline), history.connector_runs(every, timeline))
+    turns = packed.connector_turns(connectors, timeline)
+    assert _same(history.connector_runs(turns, timeline), history.connector_runs(every, timeline))
     if not shuffled_ids:
         assert turns.count() < every.count() / 3
 
