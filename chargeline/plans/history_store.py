@@ -110,6 +110,10 @@ class StoredFeedA(FeedA):
     def current_stations(self) -> DataFrame:
         return self.stored("current_stations")
 
+    @cached_property
+    def station_details(self) -> DataFrame:
+        return self.current_stations
+
     @cached_property
     def connector_history(self) -> DataFrame:
         return self.intervals("connector_intervals", self.since, self.until_at)
@@ -143,7 +147,7 @@ class StoredFeedA(FeedA):
 
 def feed_a(spark: SparkSession, data_dir: str, history_dir: str | None = None, since: Column | None = None, until: Column | None = None, **kept) -> FeedA:
     """The stored history in ``history_dir``, or without one a history built from the snapshots."""
-    return StoredFeedA(spark, data_dir, history_dir, since, until) if history_dir else FeedA(spark, data_dir, **kept)
+    return StoredFeedA(spark, data_dir, history_dir, since, until) if history_dir else FeedA(spark, data_dir, since=since, **kept)
 
 
 def store_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from chargeline.operators import current, history, observations, packed, polls
 
@@ -99,3 +100,16 @@ def test_old_snapshots_are_left_out_of_the_latest_values(spark):
         "*", "if(connector_id = 'x' AND id >= 600, 2, 1) price")
     kept = packed.since_last_change(rows, timeline, KEYS, ["price"]).groupBy("connector_id").agg({"id": "min"}).collect()
     assert dict(map(tuple, kept)) == {"x": 576, "y": 0}
+
+
+def test_runs_that_reach_past_an_instant_need_few_older_snapshots(spark):
+    attempts, connectors, _ = _tables(spark, shuffled_ids=False)
+    timeline = polls.poll_timeline(attempts)
+    # Words with failed polls or repeated connectors never show a change for sure.
+    connectors = connectors.filter("item_pos < 10").join(attempts.filter("ok"), "attempt_id", "left_semi")
+    since = F.lit(START + dt.timedelta(seconds=30 * 330 + 600))
+    kept = packed.since_last_change(connectors, timeline, KEYS, ["status_code"], since)
+    assert kept.count() < connectors.count()
+    late = [history.connector_runs(packed.connector_turns(rows, timeline), timeline).filter(F.col("ended_at").isNull() | (F.col("ended_at") >= since))
+            for rows in (kept, connectors)]
+    assert late[1].count() > 0 and _same(*late)
