@@ -23,7 +23,7 @@ def _feed(spark: SparkSession, data_dir: str, history_dir: str | None, as_of, ho
 
 def _recent(a: FeedA, as_of, hours) -> DataFrame:
     return recent.recent_charging_intervals(
-        a.connector_intervals, a.current_connectors, a.current_stations, as_of, hours
+        a.connector_intervals, a.current_connectors, a.station_details, as_of, hours
     )
 
 
