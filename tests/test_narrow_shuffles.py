@@ -1,8 +1,8 @@
-"""Observations stay the same while only few of them are shuffled."""
+"""Observations and packed snapshots stay the same while only little of them is shuffled."""
 
 from pyspark.sql import functions as F
 
-from chargeline.operators import observations
+from chargeline.operators import observations, packed
 from chargeline.plans import history_jobs
 
 
@@ -40,3 +40,12 @@ def test_clean_observations_are_written_where_they_are(spark, sf001, monkeypatch
     monkeypatch.setattr(history_jobs, "write_in_place", noted)
     assert history_jobs.clean_connector_observations(spark, sf001).count() > 0
     assert len(plans) == 1 and "Rebalance" not in plans[0] and "LeftAnti" in plans[0]
+
+
+def test_numbers_keep_equality_order_and_nulls_of_texts(spark):
+    rows = spark.createDataFrame([("b", "é"), ("a", None), ("B", "b"), (None, "")], "station_id string, name string")
+    numbers = packed.numbered_texts(rows).localCheckpoint()
+    coded = packed.with_numbers(rows, numbers)
+    assert coded.dtypes == [("station_id", "bigint"), ("name", "bigint")]
+    assert sorted(map(str, packed.with_texts(coded, numbers).collect())) == sorted(map(str, rows.collect()))
+    assert [r.text for r in numbers.orderBy("number").collect()] == ["", "B", "a", "b", "é"]
