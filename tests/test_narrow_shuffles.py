@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from chargeline.operators import observations, packed
 from chargeline.plans import history_jobs
+from chargeline.plans.feed_a import FeedA
 
 
 def _snapshots(spark):
@@ -49,3 +50,26 @@ def test_numbers_keep_equality_order_and_nulls_of_texts(spark):
     assert coded.dtypes == [("station_id", "bigint"), ("name", "bigint")]
     assert sorted(map(str, packed.with_texts(coded, numbers).collect())) == sorted(map(str, rows.collect()))
     assert [r.text for r in numbers.orderBy("number").collect()] == ["", "B", "a", "b", "é"]
+
+
+def test_repeats_are_found_from_few_rows_where_polls_show_many_connectors(spark):
+    """Made-up polls that show 640 connectors; the fourth repeats one of them."""
+    rows = spark.range(8 * 640).selectExpr("id div 640 attempt_id", "'a' network", "concat('c', id % 640) connector_id", "id % 640 item_pos")
+    rows = rows.union(spark.createDataFrame([(3, "a", "c77", 900)], rows.schema))
+    numbers = packed.numbered_texts(rows).localCheckpoint()
+    coded, places = packed.with_numbers(rows, numbers), packed.connector_places(numbers).localCheckpoint()
+    assert places.agg(F.count_distinct(F.shiftright("place", 6))).first()[0] <= 10 + places.rdd.getNumPartitions()
+    repeated = observations.repeated_in_places(coded, places)
+    assert repeated.count() == 1
+    found = packed.with_texts(observations.shown_again(coded, repeated).filter("shown IS NOT NULL"), numbers)
+    assert sorted(found.select("attempt_id", "connector_id", "item_pos").collect()) == [(3, "c77", 77), (3, "c77", 900)]
+
+
+def test_the_repeats_of_a_bundle_are_looked_for_once(spark, sf001, monkeypatch):
+    """Connectors and stations are packed from the snapshots several times, but share their repeats and status codes."""
+    calls = []
+    for module, name in ((observations, "repeated_in_places"), (packed, "station_codes")):
+        monkeypatch.setattr(module, name, lambda *args, f=getattr(module, name), name=name: (calls.append(name), f(*args))[1])
+    a = FeedA(spark, sf001)
+    assert a.current_stations.columns and a.current_connectors.columns and a.station_runs.columns
+    assert sorted(calls) == ["repeated_in_places", "station_codes"]
