@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from chargeline.operators import observations, packed
 from chargeline.plans import history_jobs
 from chargeline.plans.feed_a import FeedA
+from chargeline.sources import poll_logs
 
 
 def _snapshots(spark):
@@ -73,3 +74,16 @@ def test_the_repeats_of_a_bundle_are_looked_for_once(spark, sf001, monkeypatch):
     a = FeedA(spark, sf001)
     assert a.current_stations.columns and a.current_connectors.columns and a.station_runs.columns
     assert sorted(calls) == ["repeated_in_places", "station_codes"]
+
+
+def test_poll_lines_are_not_moved_to_find_copies(spark):
+    """Made-up lines, one of which comes three times in one network and once in another."""
+    texts = [(1, "b", "x"), (2, "b", "y"), (3, "b", "x"), (4, "b", "x"), (5, "c", "x"), (6, "c", None), (7, "c", None)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        first = poll_logs._first_copies(spark.createDataFrame(texts, "line_id long, network string, line string"))
+        assert "SortMergeJoin" not in first._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.line_id for r in first.collect()) == [1, 2, 5, 6]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
